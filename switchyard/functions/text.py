@@ -48,8 +48,9 @@ def strip_trailing_cr(col: Column) -> Column:
 
 
 # One CSV field with double-quote quoting: a quoted field with doubled inner
-# quotes, or an unquoted run that does not start with a quote, or nothing.
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+# quotes (group 1 holds its inside), or an unquoted run that does not start
+# with a quote, or nothing (group 2).
+_FIELD = r'(?:"((?:[^"]|"")*)"|([^,"][^,]*|))'
 
 
 def csv_field_pattern(n_fields: int) -> str:
@@ -57,10 +58,9 @@ def csv_field_pattern(n_fields: int) -> str:
     return r"\A" + ",".join([_FIELD] * n_fields) + r"\z"
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+# A field found anywhere in a line: it starts at the line start or after a
+# comma and ends before a comma or the line end.
+_FIELD_ANYWHERE = r'(?<=\A|,)(?:"((?:[^"]|"")*)"|([^,"][^,]*))?(?=,|\z)'
 
 
 def csv_fields(line: Column, n_fields: int) -> tuple[Column, Column]:
@@ -68,14 +68,18 @@ def csv_fields(line: Column, n_fields: int) -> tuple[Column, Column]:
 
     Returns ``(ok, fields)``: ``ok`` is true when the line holds exactly that
     many fields and ``fields`` is an array of them, quotes removed. Lines
-    without a double quote, by far the most common, take a plain split; only
-    quoted lines pay for the anchored regular expression.
+    without a double quote, by far the most common, take a plain split. A
+    quoted line is checked against the anchored pattern once, and its fields
+    come from two ``regexp_extract_all`` passes: the inside of quoted fields
+    (doubled quotes undone) and the plain fields, one of which is empty for
+    every field. The expression stays the same size for any field count.
     """
     has_quote = line.contains('"')
-    pattern = csv_field_pattern(n_fields)
     plain = F.split(line, ",", -1)
-    quoted = F.array(*[_unquote(F.regexp_extract(line, pattern, i + 1))
-                       for i in range(n_fields)])
-    ok = F.when(has_quote, line.rlike(pattern)).otherwise(F.size(plain) == n_fields)
+    inner = F.regexp_extract_all(line, F.lit(_FIELD_ANYWHERE), 1)
+    bare = F.regexp_extract_all(line, F.lit(_FIELD_ANYWHERE), 2)
+    quoted = F.zip_with(inner, bare, lambda q, b: F.concat(F.replace(q, F.lit('""'), F.lit('"')), b))
+    ok = F.when(has_quote, line.rlike(csv_field_pattern(n_fields))) \
+          .otherwise(F.size(plain) == n_fields)
     fields = F.when(has_quote, quoted).otherwise(plain)
     return ok, fields
