@@ -36,7 +36,7 @@ def parse_iso_z_timestamp(text: Column) -> Column:
 def date_from_name(file_name: Column, prefix: str) -> Column:
     """The ``yyyyMMdd`` date that follows ``prefix`` in a file name."""
     digits = F.regexp_extract(file_name, prefix + r"([0-9]{8})", 1)
-    return F.try_to_date(F.when(digits != "", digits), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")
 
 
 def truncate_to_second(ts: Column) -> Column:
