@@ -70,6 +70,7 @@ def parse_elements(event_files: DataFrame) -> DataFrame:
                _vget("v", "$.timestamp", "string")).alias("timestamp_text"),
         _vget("v", "$.user_id", "bigint").alias("user_id"),
         _vget("v", "$.event_type", "string").alias("event_type"),
+        (F.schema_of_variant(_vget("v", "$.event_type")) == "STRING").alias("event_type_is_text"),
         details.alias("details"),
         F.coalesce(F.schema_of_variant(details).startswith("OBJECT"),
                    F.lit(False)).alias("details_is_object"))
@@ -136,7 +137,7 @@ def assign_event_ids(events: DataFrame) -> DataFrame:
     return events.withColumn("event_id", F.expr("uuid()"))
 
 
-def enrich(events: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich(events: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Left-join events (with ids) to profiles on ``user_id``.
 
     Every event stays; a user with k profile rows gives k rows sharing one
@@ -152,7 +153,8 @@ def enrich(events: DataFrame, profiles: DataFrame) -> DataFrame:
                  .withColumn("name", F.lit(None).cast("string"))
                  .withColumn("location", F.lit(None).cast("string"))
                  .withColumn("registration_date", F.lit(None).cast("date")))
-    return known.unionByName(anonymous).select(*ENRICHED_COLUMNS)
+    columns = [c for c in ENRICHED_COLUMNS if c in known.columns] + list(keep)
+    return known.select(*columns).unionByName(anonymous.select(*columns))
 
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
