@@ -20,6 +20,7 @@ from switchyard.functions.text import (BOM, ascii_digits, csv_fields, is_decimal
                                        is_digits, is_integer_text, strip_bom,
                                        strip_trailing_cr)
 from switchyard.functions.timestamps import date_from_name, parse_space_timestamp
+from switchyard.operators.parallelism import spread
 from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS
 from switchyard.sinks.tables import append_table, ensure_table
 from switchyard.sources.tables import read_table
@@ -70,8 +71,8 @@ def _finite(x: Column) -> Column:
 def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> DataFrame:
     """Every non-blank data line with its outcome, reason and typed values.
 
-    Columns: ``file_name``, ``line_no``, ``outcome``, ``reason`` and the ten
-    traffic columns (typed values are meaningful only for accepted lines).
+    Columns: ``file_name``, ``line_no``, ``line`` (the raw text), ``outcome``,
+    ``reason`` and the ten traffic columns (typed values are meaningful only for accepted lines).
     Rules, first match wins: a file whose line 1 is not the standard header
     quarantines all its lines; a line without exactly ten CSV fields is
     malformed; then the drop rules (missing or bad caller, event type,
@@ -80,14 +81,14 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     With ``allow_missing_callee`` an empty callee loads as null instead of
     dropping the line.
     """
-    framed = frame_lines(lines)
+    framed = frame_lines(spread(lines))
     headers = (framed.where(F.col("line_no") == 1)
                .select("file_name", (F.col("text") == CDR_HEADER).alias("header_ok")))
     body = framed.where((F.col("line_no") > 1) & (F.col("text") != ""))
     body = body.join(headers, "file_name", "left")
 
     ok, fields = csv_fields(F.col("text"), 10)
-    body = body.select("file_name", "line_no", "header_ok",
+    body = body.select("file_name", "line_no", "line", "header_ok",
                        ok.alias("fields_ok"), fields.alias("f"))
     f = [F.get(F.col("f"), i) for i in range(10)]
     ts_t, caller_t, callee_t, type_t, caller_city, callee_city, dur_t, vol_t, cost_t, roam_t = f
@@ -95,7 +96,7 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     caller_d, callee_d = ascii_digits(caller_t), ascii_digits(callee_t)
     dur_d, vol_d, cost_d, roam_d = (ascii_digits(c) for c in (dur_t, vol_t, cost_t, roam_t))
     body = body.select(
-        "file_name", "line_no", "header_ok", "fields_ok",
+        "file_name", "line_no", "line", "header_ok", "fields_ok",
         ts_t.alias("ts_t"), caller_t.alias("caller_t"), callee_t.alias("callee_t"),
         type_t.alias("event_type"), caller_city.alias("caller_city"),
         callee_city.alias("callee_city"), dur_t.alias("dur_t"), vol_t.alias("vol_t"),
@@ -139,7 +140,7 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
                 .when(c("reason").isin(*DROP_RULES), DROPPED)
                 .otherwise(QUARANTINED))
     return classified.select(
-        "file_name", "line_no", outcome.alias("outcome"), "reason",
+        "file_name", "line_no", "line", outcome.alias("outcome"), "reason",
         c("timestamp"),
         caller_l.alias("caller_msisdn"),
         F.when(~callee_empty, callee_l).alias("callee_msisdn"),
@@ -161,11 +162,10 @@ def accepted_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == ACCEPTED).select(*TRAFFIC_COLUMNS)
 
 
-def rejected_lines(classified: DataFrame, lines: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """Dropped and quarantined lines with their reason and original text."""
     return (classified.where(F.col("outcome") != ACCEPTED)
-            .select("file_name", "line_no", "outcome", "reason")
-            .join(lines.select("file_name", "line_no", "line"), ["file_name", "line_no"]))
+            .select("file_name", "line_no", "outcome", "reason", "line"))
 
 
 def reject_summary(lines: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str,
         accepted = accepted_records(classified).observe(
             observation, F.count(F.lit(1)).alias("accepted"))
         append_table(accepted, table_path)
-        append_table(rejected_lines(classified, lines), quarantine_path)
+        append_table(rejected_lines(classified), quarantine_path)
         return int(observation.get["accepted"])
     finally:
         classified.unpersist()

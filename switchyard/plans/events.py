@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.timestamps import date_from_name, parse_iso_z_timestamp
+from switchyard.operators.parallelism import spread
 from switchyard.plans.profiles import typed_profiles
 from switchyard.schemas import ENRICHED_COLUMNS, FLAT_EVENT_COLUMNS
 from switchyard.sources.tables import read_table
@@ -42,7 +43,7 @@ def split_elements(event_files: DataFrame) -> DataFrame:
     element parsed as a variant (null when it is not valid JSON).
     """
     arr = F.from_json(F.col("body"), "array<string>")
-    rows = event_files.select(
+    rows = spread(event_files).select(
         "file_name", "received_at", arr.isNotNull().alias("_is_array"),
         F.coalesce(arr, F.array(F.lit(None).cast("string"))).alias("_elements"))
     rows = rows.select("file_name", "received_at", "_is_array",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from switchyard.functions.text import csv_fields, strip_bom
+from switchyard.operators.parallelism import spread
 from switchyard.schemas import PROFILE_HEADER, PROFILE_SCHEMA
 from switchyard.sinks.tables import ensure_table, replace_table_atomically
 from switchyard.sources.tables import read_table
@@ -28,7 +29,8 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     quotes, carriage returns and line feeds removed from both ends. Inner
     text, including spaces at the ends, is kept."""
     text = F.when(F.col("line_no") == 1, strip_bom(F.col("line"))).otherwise(F.col("line"))
-    return lines.select("file_name", "line_no", F.btrim(text, F.lit('"\r\n')).alias("repaired"))
+    return spread(lines).select("file_name", "line_no",
+                                F.btrim(text, F.lit('"\r\n')).alias("repaired"))
 
 
 def parse_profiles(lines: DataFrame) -> DataFrame:
