@@ -12,8 +12,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Raw text tables can arrive as a few large Parquet row groups, and per-row
     parsing (JSON bodies, CSV lines) would then run in a handful of tasks. On
     an input that already has enough splits this is a no-op, so large inputs
-    never pay for an extra shuffle.
+    never pay for an extra shuffle. Streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

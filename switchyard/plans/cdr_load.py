@@ -79,13 +79,15 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     required measure, callee); then the typing rules (timestamp, 64-bit
     numbers, finite measures and a 32-bit cost, integer flag, city length).
     With ``allow_missing_callee`` an empty callee loads as null instead of
-    dropping the line.
+    dropping the line. When ``lines`` already carries ``header_ok`` (lines
+    cut from whole files, as in a stream) the per-file header join is skipped.
     """
     framed = frame_lines(spread(lines))
-    headers = (framed.where(F.col("line_no") == 1)
-               .select("file_name", (F.col("text") == CDR_HEADER).alias("header_ok")))
     body = framed.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    body = body.join(headers, "file_name", "left")
+    if "header_ok" not in lines.columns:
+        headers = (framed.where(F.col("line_no") == 1)
+                   .select("file_name", (F.col("text") == CDR_HEADER).alias("header_ok")))
+        body = body.join(headers, "file_name", "left")
 
     ok, fields = csv_fields(F.col("text"), 10)
     body = body.select("file_name", "line_no", "line", "header_ok",

@@ -91,11 +91,19 @@ def detail_keys(parsed: DataFrame) -> list[str]:
     return sorted(r["k"] for r in keys)
 
 
-def with_flat_columns(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_flat_columns(parsed: DataFrame, keys: Sequence[str] | None) -> DataFrame:
     """Typed events (valid timestamp) with the lifted detail fields and
-    ``details_raw``; the ``details`` variant is kept for further reports."""
-    raw = F.to_json(F.struct(*[_vget("details", _key_path(k)).alias(k) for k in keys]),
-                    {"ignoreNullFields": "false"})
+    ``details_raw``; the ``details`` variant is kept for further reports.
+
+    With ``keys`` every ``details_raw`` holds exactly those keys (null where
+    absent); with ``None`` it holds the event's own keys, as a stream must
+    before the full key set is known (see ``complete_details``).
+    """
+    if keys is None:
+        raw = F.to_json(F.col("details"))
+    else:
+        raw = F.to_json(F.struct(*[_vget("details", _key_path(k)).alias(k) for k in keys]),
+                        {"ignoreNullFields": "false"})
     typed = parsed.where(F.col("timestamp").isNotNull())
     return typed.select(
         "file_name", "received_at", "element_no", "user_id", "event_type", "timestamp",
@@ -121,6 +129,23 @@ def events_with_details(event_files: DataFrame, keys: Sequence[str] | None = Non
     return with_flat_columns(parsed, keys)
 
 
+def complete_details(events: DataFrame) -> DataFrame:
+    """Rewrite ``details_raw`` to hold every key seen in the dataset.
+
+    For data written incrementally, where each event kept its own keys: one
+    distinct-keys pass over the stored details, then each object is
+    re-encoded with all keys, null where absent, as a full batch run writes
+    it.
+    """
+    parsed = F.try_parse_json(F.col("details_raw"))
+    keys = sorted(r["k"] for r in events.where(F.col("details_raw").isNotNull())
+                  .select(F.explode(F.json_object_keys(F.col("details_raw"))).alias("k"))
+                  .distinct().collect())
+    full = F.to_json(F.struct(*[F.try_variant_get(parsed, _key_path(k), "variant").alias(k)
+                                for k in keys]), {"ignoreNullFields": "false"})
+    return events.withColumn("details_raw", F.when(F.col("details_raw").isNotNull(), full))
+
+
 def detail_value(name: str, type_name: str = "string") -> Column:
     """A details field of an event row from ``events_with_details``."""
     return _vget("details", _key_path(name), type_name)
