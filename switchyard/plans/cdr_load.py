@@ -244,3 +244,30 @@ def traffic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_ingest_keep_empty_callee_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the standard load, but records with an empty callee load with a null one."""
     return _ingest_job(spark, data_dir, allow_missing_callee=True)
+
+
+def new_records(candidates: DataFrame, table: DataFrame) -> DataFrame:
+    """Distinct candidate rows that the table does not already hold.
+
+    ``EXCEPT DISTINCT`` compares all ten columns with nulls equal, planned as
+    one anti-join on all columns after a distinct.
+    """
+    return candidates.select(*TRAFFIC_COLUMNS).subtract(table.select(*TRAFFIC_COLUMNS))
+
+
+def merge_new_records(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+    """Insert the accepted records of ``lines`` that the table lacks; returns
+    the inserted rows.
+
+    The rows to insert are computed once and written to a staging folder
+    beside the table, then appended in one write, whose commit makes them
+    visible together. Running the merge again inserts nothing.
+    """
+    import uuid
+
+    candidates = accepted_records(classify_lines(lines))
+    inserted = new_records(candidates, spark.read.parquet(table_path))
+    staged = f"{table_path.rstrip('/')}.merge-{uuid.uuid4().hex[:12]}"
+    inserted.write.parquet(staged)
+    append_table(spark.read.parquet(staged), table_path)
+    return spark.read.parquet(staged).select(*TRAFFIC_COLUMNS)
