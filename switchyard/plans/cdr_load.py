@@ -271,3 +271,9 @@ def merge_new_records(spark: SparkSession, lines: DataFrame, table_path: str) ->
     inserted.write.parquet(staged)
     append_table(spark.read.parquet(staged), table_path)
     return spark.read.parquet(staged).select(*TRAFFIC_COLUMNS)
+
+
+def traffic_quarantine_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dropped or quarantined raw line with its reason and original
+    text, as the load's quarantine table holds them, for inspection and replay."""
+    return rejected_lines(classify_lines(read_table(spark, data_dir, "cdr_lines")))

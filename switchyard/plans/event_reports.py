@@ -217,6 +217,20 @@ def dedup_events(events: DataFrame) -> DataFrame:
         _rows().alias("copies"))
 
 
+def profile_coverage_daily(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per day: events with a user, how many of them have a profile, and the
+    share, to spot gaps in the profile export. Profiles are reduced to their
+    distinct user ids before the join, so duplicate listings do not count
+    twice."""
+    known = (profiles.where(F.col("user_id").isNotNull())
+             .select(F.col("user_id").cast("long").alias("user_id")).distinct()
+             .withColumn("_known", F.lit(True)))
+    flagged = _users(events).select("event_date", "user_id").join(known, "user_id", "left")
+    return (flagged.groupBy("event_date")
+            .agg(_rows().alias("events"), F.count_if(F.col("_known").isNotNull()).alias("with_profile"))
+            .withColumn("coverage", F.col("with_profile") / F.col("events")))
+
+
 # --- over enriched rows -------------------------------------------------------
 
 def purchase_revenue_by_location(enriched: DataFrame) -> DataFrame:
@@ -293,6 +307,10 @@ def events_unmatched_users_report(spark: SparkSession, data_dir: str) -> DataFra
     return unmatched_users(_events(spark, data_dir), _profiles(spark, data_dir))
 
 
+def profile_coverage_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_coverage_daily(_events(spark, data_dir), _profiles(spark, data_dir))
+
+
 def event_detail_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_key_inventory(parse_elements(read_table(spark, data_dir, "event_files")))
 

@@ -232,12 +232,28 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(assign_event_ids(flat), profiles)
 
 
+def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str,
+                 quarantine_path: str) -> None:
+    """The whole enrichment load: repair and type profiles, type events, give
+    them ids, join, and write the dataset; untypable profile lines and
+    events go to ``<quarantine_path>/profiles`` and ``/events``."""
+    from switchyard.plans.profiles import profile_rejects
+    from switchyard.sinks.tables import append_table
+
+    append_table(profile_rejects(profile_lines), f"{quarantine_path}/profiles")
+    append_table(parse_rejects(event_files), f"{quarantine_path}/events")
+    profiles = typed_profiles(profile_lines)
+    write_enriched(enrich(assign_event_ids(flatten_events(event_files)), profiles), out_path)
+
+
 def events_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched dataset to a new folder and read it back."""
+    """Run the enrichment load into a new folder and read the dataset back."""
     from switchyard.session import work_dir
-    out = f"{work_dir(spark, 'events')}/enriched"
-    write_enriched(enriched_events(spark, data_dir), out)
-    return read_enriched(spark, out)
+    root = work_dir(spark, "events")
+    enrich_files(read_table(spark, data_dir, "event_files"),
+                 read_table(spark, data_dir, "profile_lines"),
+                 f"{root}/enriched", f"{root}/quarantine")
+    return read_enriched(spark, f"{root}/enriched")
 
 
 def late_event_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:

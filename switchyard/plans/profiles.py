@@ -74,6 +74,27 @@ def profile_rejects(lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "repaired", "reason")
 
 
+def load_profiles(spark: SparkSession, lines: DataFrame, table_path: str,
+                  quarantine_path: str) -> int:
+    """Append typed profiles to a table and untypable lines, with their
+    reason, to a quarantine table; returns the number of typed rows."""
+    from pyspark.sql import Observation
+
+    from switchyard.sinks.tables import append_table
+
+    parsed = parse_profiles(lines).persist()
+    try:
+        observation = Observation("profile_load")
+        typed = (parsed.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
+                 .observe(observation, F.count(F.lit(1)).alias("typed")))
+        append_table(typed, table_path)
+        append_table(parsed.where(F.col("reason").isNotNull())
+                     .select("file_name", "line_no", "repaired", "reason"), quarantine_path)
+        return int(observation.get["typed"])
+    finally:
+        parsed.unpersist()
+
+
 def duplicate_users(profiles: DataFrame) -> DataFrame:
     """Users listed more than once, with the number of distinct locations."""
     return (profiles.where(F.col("user_id").isNotNull())

@@ -32,17 +32,27 @@ def events_stream(spark: SparkSession, landing: str,
 
 
 def start_events_enrich(spark: SparkSession, landing: str, profiles: DataFrame, out_path: str,
-                        checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        checkpoint: str, quarantine_path: str | None = None,
+                        available_now: bool = True, processing_time: str | None = None,
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Enrich arriving events (ids first, then a left join with the static
-    profiles) and append them to the date-partitioned dataset."""
+    profiles) and append them to the date-partitioned dataset; with
+    ``quarantine_path`` a second query appends the untypable events there."""
     enriched = enrich(assign_event_ids(events_stream(spark, landing, max_files_per_trigger)),
                       profiles)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint)
+              .option("path", out_path).option("checkpointLocation", f"{checkpoint}/enriched")
               .option("compression", "snappy").partitionBy("event_date"))
-    return _trigger(writer, available_now, processing_time).start()
+    queries = [_trigger(writer, available_now, processing_time).start()]
+    if quarantine_path:
+        rejects = (parse_elements(stream_files(spark, landing, max_files_per_trigger))
+                   .where(F.col("timestamp").isNull())
+                   .select("file_name", "element_no", "timestamp_text"))
+        qwriter = (rejects.writeStream.format("parquet").outputMode("append")
+                   .option("path", quarantine_path)
+                   .option("checkpointLocation", f"{checkpoint}/quarantine"))
+        queries.append(_trigger(qwriter, available_now, processing_time).start())
+    return queries
 
 
 def read_stream_enriched(spark: SparkSession, out_path: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_duplicates_and_current(lines, spark, scratch):
             if r.user_id not in latest or key > latest[r.user_id][0]:
                 latest[r.user_id] = (key, (r.user_id, r.name, r.registration_date, r.location))
     assert first == {v[1] for v in latest.values()}
+
+
+def test_load_writes_typed_rows_and_quarantine(spark, lines, scratch):
+    typed, rejects = _brute(lines.toPandas())
+    n = pr.load_profiles(spark, lines, f"{scratch}/profiles", f"{scratch}/rejects")
+    assert n == len(typed) == spark.read.parquet(f"{scratch}/profiles").count()
+    assert spark.read.parquet(f"{scratch}/rejects").count() == len(rejects)

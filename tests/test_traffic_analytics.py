@@ -35,7 +35,7 @@ def _exact(con, sql):
 def test_daily_active_subscribers_within_two_percent(spark, request, which):
     folder = request.getfixturevalue(which)
     exact = _exact(oracle.duck(folder), """
-        SELECT CAST(timestamp AS DATE), event_type, count(*), count(DISTINCT caller_msisdn)
+        SELECT CAST(timestamp AS DATE), event_type, count(DISTINCT caller_msisdn)
         FROM sub_traffic WHERE timestamp IS NOT NULL GROUP BY 1, 2""")
     got = ta.daily_active_subscribers_report(spark, folder).collect()
     assert len(got) == len(exact)
