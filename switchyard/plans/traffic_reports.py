@@ -220,8 +220,8 @@ SELECT CAST(date_trunc('second', ts) + INTERVAL 517 DAY AS TIMESTAMP) AS timesta
        CAST(989350000000 + event_id % 1000 AS BIGINT) AS callee_msisdn,
        CASE WHEN event_type IN ('click', 'purchase') THEN 'voice'
             WHEN event_type IN ('view', 'signup') THEN 'data' ELSE 'sms' END AS event_type,
-       concat('city_', CAST(user_id % 25 AS VARCHAR)) AS caller_city,
-       concat('city_', CAST(event_id % 25 AS VARCHAR)) AS callee_city,
+       'city_' || CAST(user_id % 25 AS VARCHAR) AS caller_city,
+       'city_' || CAST(event_id % 25 AS VARCHAR) AS callee_city,
        CAST(CASE WHEN event_type IN ('click', 'purchase') THEN floor(value * 4) / 4 ELSE 0 END AS FLOAT) AS duration,
        CAST(CASE WHEN event_type IN ('view', 'signup') THEN floor(value * 4) / 4 ELSE 0 END AS FLOAT) AS volume,
        CAST(floor(value) AS INTEGER) AS cost,
