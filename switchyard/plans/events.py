@@ -237,13 +237,23 @@ def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str
     """The whole enrichment load: repair and type profiles, type events, give
     them ids, join, and write the dataset; untypable profile lines and
     events go to ``<quarantine_path>/profiles`` and ``/events``."""
-    from switchyard.plans.profiles import profile_rejects
+    from switchyard.plans.profiles import PROFILE_COLUMNS, parse_profiles
     from switchyard.sinks.tables import append_table
 
-    append_table(profile_rejects(profile_lines), f"{quarantine_path}/profiles")
-    append_table(parse_rejects(event_files), f"{quarantine_path}/events")
-    profiles = typed_profiles(profile_lines)
-    write_enriched(enrich(assign_event_ids(flatten_events(event_files)), profiles), out_path)
+    # parsed once, kept (memory, spilling to disk) for the job's three passes
+    parsed = parse_elements(event_files).persist()
+    people = parse_profiles(profile_lines).persist()
+    try:
+        append_table(people.where(F.col("reason").isNotNull())
+                     .select("file_name", "line_no", "repaired", "reason"), f"{quarantine_path}/profiles")
+        append_table(parsed.where(F.col("timestamp").isNull())
+                     .select("file_name", "element_no", "timestamp_text"), f"{quarantine_path}/events")
+        flat = with_flat_columns(parsed, detail_keys(parsed)).select(*FLAT_EVENT_COLUMNS)
+        profiles = people.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
+        write_enriched(enrich(assign_event_ids(flat), profiles), out_path)
+    finally:
+        parsed.unpersist()
+        people.unpersist()
 
 
 def events_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
