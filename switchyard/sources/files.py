@@ -50,11 +50,15 @@ def file_lines(files: DataFrame, header: str | None = None) -> DataFrame:
     mark and a carriage return, is exactly that header.
     """
     pieces = F.split(F.col("body"), "\n", -1)
-    first: Column = strip_trailing_cr(strip_bom(F.get(pieces, 0)))
-    cols = [F.col("file_name"), F.posexplode(pieces).alias("_pos", "line"), F.size(pieces).alias("_n")]
+    # everything per file is computed before the explode, so the generator
+    # drops the body and the array instead of copying them into every line
+    per_file = [F.col("file_name"), pieces.alias("_pieces"), F.size(pieces).alias("_n")]
     if header is not None:
-        cols.append((first == header).alias("header_ok"))
-    exploded = files.select(*cols)
+        first: Column = strip_trailing_cr(strip_bom(F.get(pieces, 0)))
+        per_file.append((first == header).alias("header_ok"))
+    split = files.select(*per_file)
+    keep = [c for c in split.columns if c != "_pieces"]
+    exploded = split.select(*keep, F.posexplode("_pieces").alias("_pos", "line"))
     kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
     return kept.withColumn("line_no", (F.col("_pos") + 1).cast("long")) \
         .select("file_name", "line_no", "line", *(["header_ok"] if header is not None else []))
