@@ -170,3 +170,10 @@ def test_late_records_count_accepted_lines(spark, data_dir):
             want[(name, late)] = want.get((name, late), 0) + 1
     got = {(r.file_name, r.days_late): r.records for r in cl.late_records(lines).collect()}
     assert got == want
+
+
+def test_header_only_file_loads_nothing(spark, scratch):
+    df = spark.createDataFrame([("h.csv", 1, CDR_HEADER)], "file_name string, line_no long, line string")
+    n = cl.ingest_lines(spark, df, f"{scratch}/traffic", f"{scratch}/quarantine")
+    table = spark.read.parquet(f"{scratch}/traffic")
+    assert n == 0 and table.count() == 0 and table.columns == TRAFFIC_COLUMNS

@@ -113,3 +113,20 @@ def test_enrich_keeps_events_and_multiplies_by_profiles(spark, request, files, s
     # a rerun replaces the dates it writes
     ev.write_enriched(ev.enrich(ev.assign_event_ids(flat), profiles), out)
     assert ev.read_enriched(spark, out).count() == expected
+
+
+def test_times_ignore_the_session_time_zone(spark):
+    # made-up event file for the test: 02:30 falls in New York's daylight-saving gap
+    from switchyard.functions.timestamps import truncate_to_hour
+    rows = [("d.json", dt.datetime(2024, 3, 11),
+             '[{"user_id": 1, "event_type": "x", "timestamp": "2024-03-10T02:30:00Z"}]')]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = ev.flatten_events(spark.createDataFrame(rows, EVENT_FILES_SCHEMA))
+        row = df.select("timestamp", "event_date", truncate_to_hour(F.col("timestamp")).alias("h")).first()
+        assert row.timestamp == dt.datetime(2024, 3, 10, 2, 30)
+        assert row.event_date == dt.date(2024, 3, 10)
+        assert row.h == dt.datetime(2024, 3, 10, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
