@@ -11,6 +11,7 @@ like JSON schema inference, or passed in by the caller to skip that pass.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,9 +159,28 @@ def parse_rejects(event_files: DataFrame) -> DataFrame:
             .select("file_name", "element_no", "timestamp_text"))
 
 
-def assign_event_ids(events: DataFrame) -> DataFrame:
-    """A random version-4 UUID per event, so identical events stay distinct."""
-    return events.withColumn("event_id", F.expr("uuid()"))
+def assign_event_ids(events: DataFrame, salt: str | None = None) -> DataFrame:
+    """A random-looking version-4 UUID per parsed event, so identical events
+    stay distinct.
+
+    When the rows still carry their position (``file_name``, ``element_no``)
+    the id is built from a SHA-256 of a per-run random salt and that
+    position. Every parsed event gets its own id, a new run gives new ids,
+    and a task recomputed after a lost executor gives the same ids as before,
+    so rows already written stay consistent. Rows without a position get
+    Spark's ``uuid()``.
+    """
+    if not {"file_name", "element_no"} <= set(events.columns):
+        return events.withColumn("event_id", F.expr("uuid()"))
+    salt = salt or uuid.uuid4().hex
+    digest = F.sha2(F.concat_ws("|", F.lit(salt), F.col("file_name"),
+                                F.coalesce(F.col("element_no").cast("string"), F.lit(""))), 256)
+    part = lambda start, length: F.substring(digest, start, length)
+    # RFC 4122 variant: the first digit of the fourth group is 8, 9, a or b
+    variant = F.substring(F.lit("89ab"), (F.conv(part(17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    event_id = F.concat(part(1, 8), F.lit("-"), part(9, 4), F.lit("-4"), part(14, 3), F.lit("-"),
+                        variant, part(18, 3), F.lit("-"), part(21, 12))
+    return events.withColumn("event_id", event_id)
 
 
 def enrich(events: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -227,9 +247,9 @@ def event_parse_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with ids joined to typed profiles (not yet written)."""
-    flat = flatten_events(read_table(spark, data_dir, "event_files"))
+    flat = assign_event_ids(events_with_details(read_table(spark, data_dir, "event_files")))
     profiles = typed_profiles(read_table(spark, data_dir, "profile_lines"))
-    return enrich(assign_event_ids(flat), profiles)
+    return enrich(flat.select("event_id", *FLAT_EVENT_COLUMNS), profiles)
 
 
 def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str,
@@ -248,9 +268,10 @@ def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str
                      .select("file_name", "line_no", "repaired", "reason"), f"{quarantine_path}/profiles")
         append_table(parsed.where(F.col("timestamp").isNull())
                      .select("file_name", "element_no", "timestamp_text"), f"{quarantine_path}/events")
-        flat = with_flat_columns(parsed, detail_keys(parsed)).select(*FLAT_EVENT_COLUMNS)
+        flat = assign_event_ids(with_flat_columns(parsed, detail_keys(parsed)))
+        flat = flat.select("event_id", *FLAT_EVENT_COLUMNS)
         profiles = people.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
-        write_enriched(enrich(assign_event_ids(flat), profiles), out_path)
+        write_enriched(enrich(flat, profiles), out_path)
     finally:
         parsed.unpersist()
         people.unpersist()

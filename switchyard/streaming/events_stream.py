@@ -38,8 +38,10 @@ def start_events_enrich(spark: SparkSession, landing: str, profiles: DataFrame,
     """Enrich arriving events (ids first, then a left join with the static
     profiles) and append them to the date-partitioned dataset; with
     ``quarantine_path`` a second query appends the untypable events there."""
-    enriched = enrich(assign_event_ids(events_stream(spark, landing, max_files_per_trigger)),
-                      profiles)
+    parsed = parse_elements(stream_files(spark, landing, max_files_per_trigger))
+    # ids salted by the checkpoint location: a replayed micro-batch gets the same ids
+    flat = assign_event_ids(with_flat_columns(parsed, keys=None), salt=checkpoint)
+    enriched = enrich(flat.select("event_id", *FLAT_EVENT_COLUMNS), profiles)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", f"{checkpoint}/enriched")
               .option("compression", "snappy").partitionBy("event_date"))

@@ -130,3 +130,24 @@ def test_times_ignore_the_session_time_zone(spark):
         assert row.h == dt.datetime(2024, 3, 10, 2, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_positional_ids_are_v4_distinct_and_stable_per_run(spark, data_dir, scratch):
+    files = read_table(spark, data_dir, "event_files")
+    positioned = ev.events_with_details(files, keys=[])
+    one = {(r.file_name, r.element_no): r.event_id
+           for r in ev.assign_event_ids(positioned, salt="a").select("file_name", "element_no", "event_id").collect()}
+    again = {(r.file_name, r.element_no): r.event_id
+             for r in ev.assign_event_ids(positioned, salt="a").select("file_name", "element_no", "event_id").collect()}
+    other = ev.assign_event_ids(positioned, salt="b").select("event_id").collect()
+    assert one == again
+    assert len(set(one.values())) == len(one)
+    assert not set(one.values()) & {r.event_id for r in other}
+    for value in one.values():
+        parsed = uuid.UUID(value)
+        assert str(parsed) == value and parsed.version == 4 and parsed.variant == uuid.RFC_4122
+
+    ev.enrich_files(files, read_table(spark, data_dir, "profile_lines"), f"{scratch}/out", f"{scratch}/q")
+    back = ev.read_enriched(spark, f"{scratch}/out")
+    assert back.select("event_id").distinct().count() == ev.flatten_events(files).count()
+    assert spark.read.parquet(f"{scratch}/q/events").count() == ev.parse_rejects(files).count()
