@@ -79,8 +79,12 @@ def test_null_total_ranks_first(spark):
     assert got == [(1, None, 1), (2, 5, 2)]
 
 
-def test_rank_report_plan_limits_before_single_partition(spark, data_dir):
-    plan = tr.top_subscribers_cost_report(spark, data_dir)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "WindowGroupLimit" in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+@pytest.mark.parametrize("job", [tr.top_cities_voice_duration_report, tr.top_cities_revenue_week_report,
+                                 tr.top_subscribers_cost_report, tr.top_roamers_data_volume_report])
+def test_report_plans_scan_once_and_limit_early(spark, data_dir, job):
+    df = job(spark, data_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert plan.count("WindowGroupLimit") == 2  # partial before the exchange, final after
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
