@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` tasks (default: the
+def spread(df: DataFrame, min_partitions: int | None = None,
+           by: Sequence[str] = ()) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
     cluster's default parallelism) when the input has fewer splits.
 
+    With ``by`` (columns that identify a row, such as a file name and line
+    number) rows are hash-partitioned on them: balanced and repeatable
+    without the sort a round-robin split needs to be repeatable.
+
     Raw text tables can arrive as a few large Parquet row groups, and per-row
     parsing (JSON bodies, CSV lines) would then run in a handful of tasks. On
     an input that already has enough splits this is a no-op, so large inputs
@@ -19,4 +27,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    if by:
+        return df.repartition(target, *[F.col(c) for c in by])
     return df.repartition(target)

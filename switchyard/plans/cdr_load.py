@@ -82,7 +82,7 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     dropping the line. When ``lines`` already carries ``header_ok`` (lines
     cut from whole files, as in a stream) the per-file header join is skipped.
     """
-    framed = frame_lines(spread(lines))
+    framed = frame_lines(spread(lines, by=["file_name", "line_no"]))
     body = framed.where((F.col("line_no") > 1) & (F.col("text") != ""))
     if "header_ok" not in lines.columns:
         headers = (framed.where(F.col("line_no") == 1)

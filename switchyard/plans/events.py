@@ -44,7 +44,7 @@ def split_elements(event_files: DataFrame) -> DataFrame:
     element parsed as a variant (null when it is not valid JSON).
     """
     arr = F.from_json(F.col("body"), "array<string>")
-    rows = spread(event_files).select(
+    rows = spread(event_files, by=["file_name"]).select(
         "file_name", "received_at", arr.isNotNull().alias("_is_array"),
         F.coalesce(arr, F.array(F.lit(None).cast("string"))).alias("_elements"))
     rows = rows.select("file_name", "received_at", "_is_array",

@@ -29,7 +29,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     quotes, carriage returns and line feeds removed from both ends. Inner
     text, including spaces at the ends, is kept."""
     text = F.when(F.col("line_no") == 1, strip_bom(F.col("line"))).otherwise(F.col("line"))
-    return spread(lines).select("file_name", "line_no",
+    return spread(lines, by=["file_name", "line_no"]).select("file_name", "line_no",
                                 F.btrim(text, F.lit('"\r\n')).alias("repaired"))
 
 
