@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from switchyard.session import checkpoint_root
+
 
 def _order(value: str) -> Column:
     return F.desc_nulls_first(value)
@@ -54,6 +56,7 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     splits skewed join partitions when one value is very common.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_type = df.schema[value].dataType
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.plans.traffic_analytics import CONTACT_TYPES, contact_edges
+from switchyard.session import checkpoint_root
 from switchyard.sources.tables import read_table
 
 
@@ -32,6 +33,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     vertex also takes its label's label) so long chains shrink quickly.
     Stops when a round changes no label.
     """
+    checkpoint_root(vertices.sparkSession)
     forward = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     backward = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     und = (forward.union(backward)
@@ -70,6 +72,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     spread their rank evenly over all vertices. Power iteration stops when
     the largest relative change of any rank is below ``tolerance``.
     """
+    checkpoint_root(vertices.sparkSession)
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()

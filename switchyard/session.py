@@ -42,20 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Taken from the session: the SparkContext checkpoint directory, else the
-    ``spark.checkpoint.dir`` setting. Jobs never fall back to a machine-local
-    folder; the caller (a deployment or a test) must configure one.
+    ``spark.checkpoint.dir`` setting. When neither is set, a ``_checkpoints``
+    folder under the session's table warehouse (``spark.sql.warehouse.dir``,
+    the storage the cluster keeps tables in) becomes the checkpoint folder.
+    Never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        if not root:
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root
 
 
