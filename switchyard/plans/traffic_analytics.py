@@ -237,6 +237,16 @@ def city_name_variants(traffic: DataFrame) -> DataFrame:
             .agg(F.count_distinct("city").alias("variants"), _rows().alias("occurrences")))
 
 
+def subscriber_city_mobility(traffic: DataFrame) -> DataFrame:
+    """Per subscriber and day: distinct caller cities after case and
+    white-space normalisation, and records. Many cities in one day points to
+    a cloned SIM or a misrouted switch feed."""
+    timed = _timed(traffic).where(F.col("caller_city").isNotNull())
+    city_key = F.lower(_unicode_trim(F.col("caller_city")))
+    return timed.groupBy("caller_msisdn", "day").agg(
+        F.count_distinct(city_key).alias("cities"), _rows().alias("records"))
+
+
 # --- contact graph ---------------------------------------------------------
 
 def _contacts(traffic: DataFrame) -> DataFrame:
@@ -398,6 +408,7 @@ call_graph_degrees_report = _job(call_graph_degrees)
 subscriber_longest_silence_report = _job(subscriber_longest_silence)
 data_sessions_report = _job(data_sessions)
 traffic_duplicate_rows_report = _job(duplicate_rows)
+subscriber_city_mobility_report = _job(subscriber_city_mobility)
 
 
 def traffic_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,4 +628,11 @@ FROM sub_traffic GROUP BY ALL HAVING count(*) >= 2
 
 TRAFFIC_DEDUP_SQL = "SELECT DISTINCT * FROM sub_traffic"
 
+SUBSCRIBER_CITY_MOBILITY_SQL = """
+SELECT caller_msisdn, CAST(timestamp AS DATE) AS day,
+       count(DISTINCT lower(regexp_replace(caller_city, '^\\s+|\\s+$', '', 'g'))) AS cities,
+       count(*) AS records
+FROM sub_traffic WHERE timestamp IS NOT NULL AND caller_city IS NOT NULL GROUP BY 1, 2
+"""
+
 TRAFFIC_PARTITION_BY_DAY_SQL = "SELECT *, CAST(timestamp AS DATE) AS day FROM sub_traffic"
