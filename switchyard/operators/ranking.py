@@ -34,6 +34,9 @@ def top_k_with_ties(df: DataFrame, value: str, k: int = 10,
     exchange, so each map task forwards only its own top k (plus ties) per
     group: no task ever receives a whole group, even a hot one. ``tie_break``
     columns only order the output rows and never break a tie in the rank.
+    The partial limit applies while ``k`` is at most
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default);
+    for a full ranked list use ``rank_all``.
     """
     window = Window.partitionBy(*partition_by).orderBy(_order(value))
     ranked = (df.withColumn(rank_col, F.rank().over(window))
