@@ -14,10 +14,11 @@ apart. One path is left then, and its ids equal the SentencePiece library's.
 from __future__ import annotations
 
 import heapq
-import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,9 @@ from pyspark.sql.functions import arrow_udf
 MARK = "▁"
 #: Marked words, and line breaks and tabs, which no piece spans.
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n\t]*|[\n\t]|[^{MARK}\n\t]+")
-#: Words a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-BLOCK_ROWS = 2_000
+#: Words and neighbouring pieces that a Python worker remembers before it starts afresh.
+REMEMBERED = 200_000
+BLOCK_ROWS = 250
 
 
 class PieceModel:
@@ -56,10 +57,11 @@ class PieceModel:
                 self.ids[piece] = number
                 self.scores[piece] = processor.get_score(number)
                 self.bytes_of.append(piece.replace(MARK, " ").encode())
-        self.endings = {piece[start:] for piece in self.ids for start in range(len(piece))}
-        self.known: dict[str, list[int]] = {}
+        # endings of pieces; true for those that are pieces merging can give
+        self.endings = {piece[start:]: False for piece in self.ids for start in range(len(piece))}
+        self.endings.update((piece, True) for piece in self.ids if self.merge(piece) == [piece])
+        self.known: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
-        self._whole: dict[str, float | None] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging neighbours, best score first, leftmost on ties."""
@@ -92,18 +94,13 @@ class PieceModel:
         return [part for part in parts if part is not None]
 
     def _stays_apart(self, left: str, right: str) -> bool:
+        if len(self._apart) > REMEMBERED:
+            self._apart.clear()
         found = self._apart[left, right] = self.merge(left + right) == [left, right]
         return found
 
-    def _whole_score(self, piece: str) -> float | None:
-        """Score of a piece that merging its own letters gives; else none."""
-        score = self.scores.get(piece)
-        if score is None and len(piece) == 1:
-            score = 0.0
-        found = self._whole[piece] = None if score is None or self.merge(piece) != [piece] else score
-        return found
-
-    def to_ids(self, pieces: Iterable[str]) -> list[int]:
+    def _packed(self, pieces: Iterable[str]) -> bytes:
+        """Ids of the pieces as 32-bit integers; bytes stand for a piece that has none."""
         ids: list[int] = []
         for piece in pieces:
             number = self.ids.get(piece)
@@ -111,51 +108,62 @@ class PieceModel:
                 ids.extend(self.byte_ids[value] for value in piece.encode())
             else:
                 ids.append(number)
-        return ids
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of each distinct word; words are visited in sorted order, so
-        that a word starts from the forward scores of the prefix it shares."""
-        result: dict[str, list[int]] = {}
-        endings, whole, apart = self.endings, self._whole, self._apart
+        return array("i", ids).tobytes()
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids of each distinct word.
+
+        Words are visited in sorted order, and each starts from the forward
+        scores of the prefix it shares with the one before it. For each prefix
+        these hold the total score and the last piece; as merging gives one
+        result only, the first piece that may stand there is the best.
+        """
+        result: dict[str, bytes] = {}
+        endings, scores, apart = self.endings, self.scores, self._apart
         previous = ""
-        # for each prefix length: best score, and the start of its last piece
-        best: list[tuple[float, int]] = [(0.0, 0)]
+        forward: list[tuple[float, str]] = [(0.0, "")]
         for word in sorted(words):
             if word.startswith(MARK * 2):  # runs of spaces: merges tie, and order decides
-                result[word] = self.to_ids(self.merge(word))
+                result[word] = self._packed(self.merge(word))
                 continue
-            shared = len(os.path.commonprefix((previous, word)))
-            del best[shared + 1:]
+            shared = len(commonprefix((previous, word)))
+            del forward[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                top, top_start = float("-inf"), end - 1
-                for start in range(end - 1, -1, -1):
+                start = end - 1
+                while start >= 0:
                     piece = word[start:end]
-                    if piece not in endings and end - start > 1:
-                        break
-                    score = whole[piece] if piece in whole else self._whole_score(piece)
-                    if score is None:
-                        continue
-                    before, before_start = best[start]
-                    if before + score > top:
-                        if start:
-                            pair = (word[before_start:start], piece)
-                            if not (apart[pair] if pair in apart else self._stays_apart(*pair)):
-                                continue
-                        top, top_start = before + score, start
-                best.append((top, top_start))
+                    is_piece = endings.get(piece, start == end - 1 or None)
+                    if is_piece is None:
+                        raise ValueError(f"no path through {word!r}")
+                    if is_piece:
+                        total, last = forward[start]
+                        pair = (last, piece)
+                        if not start or (apart[pair] if pair in apart else self._stays_apart(last, piece)):
+                            forward.append((total + scores.get(piece, 0.0), piece))
+                            break
+                    start -= 1
             previous = word
             pieces, end = [], len(word)
             while end:
-                start = best[end][1]
-                pieces.append(word[start:end])
-                end = start
-            result[word] = self.to_ids(reversed(pieces))
+                pieces.append(forward[end][1])
+                end -= len(pieces[-1])
+            pieces.reverse()
+            result[word] = self._packed(pieces)
         return result
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of each text; null for a null one."""
+        rows = [None if text is None else split_words(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        known.update(self.encode_words({word for row in rows if row for word in row if word not in known}))
+        return [None if row is None else np.frombuffer(b"".join([known[word] for word in row]), np.int32)
+                for row in rows]
+
+    def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space that encoding puts first."""
-        joined = b"".join([self.bytes_of[number] for number in ids])
+        joined = b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
         return joined.removeprefix(b" ").decode("utf-8", errors="replace")
 
 
@@ -181,19 +189,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text",
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _model(model.value)
-        known = pieces.known
         for batch in texts:
-            blocks = []
-            for start in range(0, max(1, len(batch)), BLOCK_ROWS):
-                rows = [None if text is None else split_words(text)
-                        for text in batch.slice(start, BLOCK_ROWS).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                known.update(pieces.encode_words({word for row in rows if row for word in row} - known.keys()))
-                ids = [None if row is None else np.array([i for word in row for i in known[word]], np.int32)
-                       for row in rows]
-                blocks.append(pa.array(ids, pa.list_(pa.int32())))
-            yield pa.concat_arrays(blocks)
+            yield pa.concat_arrays([
+                pa.array(pieces.encode(batch.slice(start, BLOCK_ROWS).to_pylist()), pa.list_(pa.int32()))
+                for start in range(0, max(1, len(batch)), BLOCK_ROWS)])
 
     return docs.withColumn(ids_column, arrow_udf(run, "array<int>")(F.col(text_column)))
 
@@ -211,6 +210,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "piece_
     def run(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _model(model.value)
         for batch in rows:
-            yield pa.array([None if ids is None else pieces.decode(ids) for ids in batch.to_pylist()], pa.string())
+            yield pa.array([pieces.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch],
+                           pa.string())
 
     return encoded.withColumn(text_column, arrow_udf(run, "string")(F.col(ids_column)))
