@@ -18,7 +18,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ _WORDS = re.compile(f"{MARK}+[^{MARK}\n\t]*|[\n\t]|[^{MARK}\n\t]+")
 #: Words and neighbouring pieces that a Python worker remembers before it starts afresh.
 REMEMBERED = 200_000
 BLOCK_ROWS = 250
+#: Words of more characters are merged on their own, not walked in the trie.
+LONGEST_SHARED = 64
 
 
 class PieceModel:
@@ -60,6 +61,7 @@ class PieceModel:
         # endings of pieces; true for those that are pieces merging can give
         self.endings = {piece[start:]: False for piece in self.ids for start in range(len(piece))}
         self.endings.update((piece, True) for piece in self.ids if self.merge(piece) == [piece])
+        self._pieces = {piece: (self.scores[piece], self._packed([piece])) for piece in self.ids}
         self.known: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
 
@@ -115,18 +117,24 @@ class PieceModel:
 
         Words are visited in sorted order, and each starts from the forward
         scores of the prefix it shares with the one before it. For each prefix
-        these hold the total score and the last piece; as merging gives one
-        result only, the first piece that may stand there is the best.
+        these hold the total score, the last piece and the ids so far; as
+        merging gives one result only, the first piece that may stand at an
+        end is the best one.
         """
         result: dict[str, bytes] = {}
-        endings, scores, apart = self.endings, self.scores, self._apart
+        endings, pieces, apart = self.endings, self._pieces, self._apart
         previous = ""
-        forward: list[tuple[float, str]] = [(0.0, "")]
+        forward: list[tuple[float, str, bytes]] = [(0.0, "", b"")]
         for word in sorted(words):
-            if word.startswith(MARK * 2):  # runs of spaces: merges tie, and order decides
+            # runs of spaces: merges tie, and order decides; long words share no prefix worth keeping
+            if word.startswith(MARK * 2) or len(word) > LONGEST_SHARED:
                 result[word] = self._packed(self.merge(word))
                 continue
-            shared = len(commonprefix((previous, word)))
+            shared = 0
+            for ours, theirs in zip(word, previous):
+                if ours != theirs:
+                    break
+                shared += 1
             del forward[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 start = end - 1
@@ -136,19 +144,15 @@ class PieceModel:
                     if is_piece is None:
                         raise ValueError(f"no path through {word!r}")
                     if is_piece:
-                        total, last = forward[start]
+                        total, last, ids = forward[start]
                         pair = (last, piece)
                         if not start or (apart[pair] if pair in apart else self._stays_apart(last, piece)):
-                            forward.append((total + scores.get(piece, 0.0), piece))
+                            score, own = pieces[piece] if piece in pieces else (0.0, self._packed([piece]))
+                            forward.append((total + score, piece, ids + own))
                             break
                     start -= 1
             previous = word
-            pieces, end = [], len(word)
-            while end:
-                pieces.append(forward[end][1])
-                end -= len(pieces[-1])
-            pieces.reverse()
-            result[word] = self._packed(pieces)
+            result[word] = forward[-1][2]
         return result
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
