@@ -15,6 +15,7 @@ from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
 from switchyard.llm.piece_encoding import decode_pieces, encode_pieces
 from switchyard.llm.repetition_quality import repetition_measures
+from switchyard.llm.simhash_dedup import near_duplicate_groups
 from switchyard.sources.tables import read_table
 
 #: Documents are held out of language training when their id's checksum leaves this remainder.
@@ -57,3 +58,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures of every document and whether it is worth keeping."""
     return repetition_measures(read_table(spark, data_dir, "documents"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the near-duplicate group it belongs to."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
