@@ -29,7 +29,7 @@ MARK = "▁"
 #: Marked words, and line breaks and tabs, which no piece spans.
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n\t]*|[\n\t]|[^{MARK}\n\t]+")
 #: Words and neighbouring pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 BLOCK_ROWS = 250
 #: Words of more characters are merged on their own, not walked in the trie.
 LONGEST_SHARED = 64
@@ -180,25 +180,39 @@ def split_words(text: str) -> list[str]:
     return _WORDS.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text",
-                  ids_column: str = "piece_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", ids_column: str = "piece_ids",
+                  exact_column: str | None = None) -> DataFrame:
     """``docs`` with ``ids_column`` (array of int), the text's piece ids.
 
-    ``model_file`` is read on the driver and sent to the tasks. A null text
-    has null ids and an empty text has none. All other columns and rows are
-    passed through; a column already named ``ids_column`` is replaced.
+    With ``exact_column`` the ids are decoded again at once, and the column
+    says whether they give the text back. ``model_file`` is read on the driver
+    and sent to the tasks. A null text has null ids and an empty text has
+    none; both are exact. All other columns and rows are passed through;
+    columns already named like the new ones are replaced.
     """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    added = {ids_column: F.lit(None).cast("array<int>")}
+    if exact_column:
+        added[exact_column] = F.lit(None).cast("boolean")
+    passed = [c for c in docs.columns if c not in added]
+    rows = docs.select(*(F.col(f"`{c}`") for c in passed), *(value.alias(name) for name, value in added.items()))
+    at = passed.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(model.value)
-        for batch in texts:
-            yield pa.concat_arrays([
-                pa.array(pieces.encode(batch.slice(start, BLOCK_ROWS).to_pylist()), pa.list_(pa.int32()))
-                for start in range(0, max(1, len(batch)), BLOCK_ROWS)])
-
-    return docs.withColumn(ids_column, arrow_udf(run, "array<int>")(F.col(text_column)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                texts = part.column(at).to_pylist()
+                ids = pieces.encode(texts)
+                new = [pa.array(ids, pa.list_(pa.int32()))]
+                if exact_column:
+                    new.append(pa.array([text is None or pieces.decode(found) == text
+                                         for text, found in zip(texts, ids)]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(passed)], *new], names=batch.schema.names)
+
+    return rows.mapInArrow(run, rows.schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids_column: str = "piece_ids",

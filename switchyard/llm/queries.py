@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
-from switchyard.llm.piece_encoding import decode_pieces, encode_pieces
+from switchyard.llm.piece_encoding import encode_pieces
 from switchyard.llm.repetition_quality import repetition_measures
 from switchyard.llm.simhash_dedup import near_duplicate_groups
 from switchyard.sources.tables import read_table
@@ -49,10 +49,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(docs, model), model, text_column="decoded")
-    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("decodes_to_text"))
+    encoded = encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), exact_column="decodes_to_text")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "decodes_to_text")
 
 
 def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
