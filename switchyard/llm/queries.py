@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.llm.exact_dedup import exact_copies
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
 from switchyard.llm.piece_encoding import encode_pieces
@@ -62,3 +63,8 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the near-duplicate group it belongs to."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which one of its exact copies stays."""
+    return exact_copies(read_table(spark, data_dir, "documents"))
