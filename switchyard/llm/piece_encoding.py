@@ -29,7 +29,7 @@ MARK = "▁"
 #: Marked words, and line breaks and tabs, which no piece spans.
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n\t]*|[\n\t]|[^{MARK}\n\t]+")
 #: Words and neighbouring pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 BLOCK_ROWS = 250
 #: Words of more characters are merged on their own, not walked in the trie.
 LONGEST_SHARED = 64

@@ -15,6 +15,7 @@ from switchyard.llm.exact_dedup import exact_copies
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
 from switchyard.llm.piece_encoding import encode_pieces
+from switchyard.llm.repeated_spans import remove_repeats
 from switchyard.llm.repetition_quality import repetition_measures
 from switchyard.llm.simhash_dedup import near_duplicate_groups
 from switchyard.sources.tables import read_table
@@ -68,3 +69,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     return exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what stays."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

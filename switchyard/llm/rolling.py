@@ -34,23 +34,24 @@ class PrefixHashes:
     def __init__(self, data: np.ndarray):
         self.data = data
         self.size = len(data)
-        self._powers = np.empty(self.size + 1, np.uint64)
-        self._powers[0] = 1
-        self._powers[1:] = BASE
-        np.multiply.accumulate(self._powers, out=self._powers)
+        powers = np.full(self.size + 1, BASE, np.uint64)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
         self._sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum(_CODES[data] * self._powers[:-1], out=self._sums[1:])
+        np.cumsum(_CODES[data] * powers[:-1], out=self._sums[1:])
+        # powers of the inverse take a span's place in the buffer out of its hash
+        self._back = powers[::-1] * np.uint64(pow(pow(int(BASE), -1, 2**64), self.size, 2**64))
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of ``data[start:end]`` for each pair; independent of position."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._powers[self.size - starts])
+        """Hash of ``data[start:end]`` for each pair, the same in any buffer."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
     def windows(self, length: int) -> np.ndarray:
         """Hash of the ``length`` bytes from every start that has so many."""
         if self.size < length:
             return np.empty(0, np.uint64)
-        sums = self._sums[length:] - self._sums[:self.size - length + 1]
-        return mix(sums * self._powers[length:][::-1])
+        count = self.size - length + 1
+        return mix((self._sums[length:] - self._sums[:count]) * self._back[:count])
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
