@@ -125,12 +125,13 @@ def _same_as_before(batch: pa.RecordBatch) -> np.ndarray:
     return np.append(False, (ids[1:] == ids[:-1]) & (ties[1:] == ties[:-1]))
 
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray,
-                     group_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def repeated_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, group_of: np.ndarray,
+                     dealt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Windows that different segments of a group have in common.
 
     Returns the segment and the start of each candidate window, whether an
-    earlier one equals it, and its hash. Segments come in corpus order.
+    earlier one equals it, and its hash. Segments come in corpus order. Where
+    the group was dealt over several tasks, every window is a candidate.
     """
     hashes, backwards = PrefixHashes(data), PrefixHashes(data[::-1].copy())
     first, last = offsets[:-1], offsets[1:]
@@ -141,8 +142,8 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray,
     at = hits[np.searchsorted(segment[hits], np.arange(len(first)))]
     right = longest_shared(hashes, at, last, group_of)
     left = longest_shared(backwards, hashes.size - at, hashes.size - first, group_of)
-    low = np.maximum(first, at - left)
-    high = np.minimum(last - LEAST, at + right - LEAST)
+    low = np.where(dealt, first, np.maximum(first, at - left))
+    high = np.where(dealt, last - LEAST, np.minimum(last - LEAST, at + right - LEAST))
     count = np.maximum(high - low + 1, 0)
     of = np.repeat(np.arange(len(first)), count)
     start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[of]
@@ -179,10 +180,11 @@ def _shared_windows(segments: DataFrame, id_type: str) -> DataFrame:
         offsets = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)))
         anchors, salts = rows.column("anchor").to_numpy(), rows.column("salt").to_numpy()
         group_of = np.cumsum(np.append(False, (anchors[1:] != anchors[:-1]) | (salts[1:] != salts[:-1])))
-        of, start, again, keys = repeated_windows(data, offsets, anchors, group_of)
+        in_tasks = rows.column("dealt").to_numpy()
+        of, start, again, keys = repeated_windows(data, offsets, anchors, group_of, in_tasks)
         begin = rows.column("start").to_numpy()
         doc, at, windows = _runs(of[again], start[again], np.ones(int(again.sum()), np.int64))
-        dealt = ~again & rows.column("dealt").to_numpy()[of]
+        dealt = ~again & in_tasks[of]
         check = PrefixHashes(data[::-1].copy()).spans(
             len(data) - (offsets[of[dealt]] + start[dealt] + LEAST), len(data) - (offsets[of[dealt]] + start[dealt]))
         picked = pa.array(np.concatenate((doc, of[dealt])))
