@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.exact_dedup import exact_copies
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
+from switchyard.llm.packing import pack, token_pieces
 from switchyard.llm.piece_encoding import encode_pieces
 from switchyard.llm.repeated_spans import remove_repeats
 from switchyard.llm.repetition_quality import repetition_measures
@@ -75,3 +76,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what stays."""
     kept = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack(token_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken")))
