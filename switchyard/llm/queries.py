@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from switchyard.llm.exact_dedup import exact_copies
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
+from switchyard.llm.line_dedup import drop_boilerplate_lines
 from switchyard.llm.packing import pack, token_pieces
 from switchyard.llm.piece_encoding import encode_pieces
 from switchyard.llm.repeated_spans import remove_repeats
 from switchyard.llm.repetition_quality import repetition_measures
+from switchyard.llm.sharding import shard_documents
 from switchyard.llm.simhash_dedup import near_duplicate_groups
 from switchyard.sources.tables import read_table
 
@@ -25,6 +27,9 @@ from switchyard.sources.tables import read_table
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 4, 2
 
 
+SHARDS = 24
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -82,3 +87,16 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     docs = read_table(spark, data_dir, "documents")
     return pack(token_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in shards of nearly equal byte size."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every document without the lines that recur on many sources."""
+    cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return cleaned.select("doc_id", "n_lines_removed", "text")

@@ -239,11 +239,14 @@ def _segment_bytes(docs: DataFrame, wanted: DataFrame, id_type: str) -> DataFram
     return joined.mapInArrow(run, f"id {id_type}, tie int, start int, anchor long, salt int, dealt boolean, bytes binary")
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   as_text: bool = False) -> DataFrame:
     """``docs`` without its repeated passages, one row per input row.
 
     The text column is replaced by ``kept_bytes`` (the UTF-8 bytes that stay,
-    joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs). A byte
+    joined), or with ``as_text`` by the text they hold, without characters
+    that a cut went through. Added are ``n_bytes``, ``n_removed`` and
+    ``n_spans`` (removed runs). A byte
     goes if it lies in a string of ``LEAST`` bytes that also starts earlier;
     what is earlier is judged on the input. Null texts count as empty, and
     null ids come first. Rows that repeat both id and text are one document
@@ -281,6 +284,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["tie"] == spans["tie"]), "left") \
         .drop(spans["id"], spans["tie"])
 
+    left = text_column if as_text else "kept_bytes"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, runs = [], [], [], []
@@ -299,10 +304,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+            if as_text:
+                kept = [data.decode("utf-8", errors="ignore") for data in kept]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(batch.column(f"_{i}") for i in range(len(passed))), pa.array(kept, pa.binary()),
+                [batch.column("id"), *(batch.column(f"_{i}") for i in range(len(passed))),
+                 pa.array(kept, pa.string() if as_text else pa.binary()),
                  pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                [id_column, *passed, "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+                [id_column, *passed, left, "n_bytes", "n_removed", "n_spans"])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in (id_column, *passed)]
-    return joined.mapInArrow(cut, ", ".join([*fields, "kept_bytes binary, n_bytes long, n_removed long, n_spans long"]))
+    fields.append(f"`{left}` {'string' if as_text else 'binary'}")
+    return joined.mapInArrow(cut, ", ".join([*fields, "n_bytes long, n_removed long, n_spans long"]))
