@@ -32,7 +32,7 @@ BUCKETS = 1 << BUCKET_BITS
 SAMPLE_ROWS = 2_000
 #: One in so many sampled documents is kept aside to set the temperature.
 CALIBRATION_SHARE = 5
-BLOCK_ROWS = 64
+BLOCK_ROWS = 32
 UNKNOWN = "und"
 _SPACE, _EDGE = 0x20, 0
 

@@ -30,13 +30,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchyard.llm.rolling import PrefixHashes, mix, text_blocks
+from switchyard.llm.arrow_batches import small_batches, text_blocks
+from switchyard.llm.rolling import PrefixHashes, mix
 from switchyard.llm.staging import Staging
 from switchyard.llm.suffix_sort import longest_shared
 
 LEAST = 100
 ANCHOR_BYTES = 32
-BLOCK_BYTES = 4 << 20
+#: Text hashed at once, and text whose repeats a task settles by itself.
+HASHED_BYTES, BLOCK_BYTES = 512 << 10, 8 << 20
 #: Segments of one anchor that a single task sorts together.
 CROWD = 2_000
 
@@ -53,6 +55,17 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def find_segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Segments of texts stored back to back: document number, start in it,
     number of windows, anchor hash and hash of the whole segment."""
+    found, first = [], 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + HASHED_BYTES, side="right")) - 1)
+        part = _find_segments(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        part["doc"] += first
+        found.append(part)
+        first = last
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+
+def _find_segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     hashes = PrefixHashes(data)
     grams = hashes.windows(ANCHOR_BYTES)
     if len(data) < LEAST:
@@ -221,9 +234,7 @@ def _segment_bytes(docs: DataFrame, wanted: DataFrame, id_type: str) -> DataFram
         .drop(lists["id"], lists["tie"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             lists = batch.column("_wanted")
             rows = pc.list_parent_indices(lists)
             found = lists.flatten()
@@ -287,7 +298,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     left = text_column if as_text else "kept_bytes"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, sizes, removed, runs = [], [], [], []
             for text, found in zip(batch.column("text"), batch.column("_spans")):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.llm.rolling import BASE, PrefixHashes, mix, text_blocks
+from switchyard.llm.arrow_batches import text_blocks
+from switchyard.llm.rolling import BASE, PrefixHashes, mix
 
 #: Largest share of characters allowed in n-grams seen earlier, by n-gram length.
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -32,7 +33,7 @@ MAX_REPEATED_WORDS_PERCENT = 20
 BASE_WINDOW = 5
 
 SYMBOLS = b"#*$%&|<>"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -11,10 +11,7 @@ about 2**-64 each pair, and callers that delete text compare the bytes too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -52,26 +49,3 @@ class PrefixHashes:
             return np.empty(0, np.uint64)
         count = self.size - length + 1
         return mix((self._sums[length:] - self._sums[:count]) * self._back[:count])
-
-
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
-                block_bytes: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut Arrow batches into slices of at most ``block_bytes`` of text.
-
-    Yields (slice, bytes of all its texts back to back, offsets). Null texts
-    count as empty. A longer text makes a slice of its own, so memory follows
-    the longest text, not the batch.
-    """
-    for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(column))
-        lengths = texts.cast(pa.large_string()).cast(pa.large_binary())
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(lengths), 0), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            total = np.cumsum(sizes[start:])
-            rows = max(1, int(np.searchsorted(total, block_bytes, side="right")))
-            part = batch.slice(start, rows)
-            joined = b"".join(x for x in lengths.slice(start, rows).to_pylist() if x)
-            offsets = np.concatenate(([0], total[:rows]))
-            yield part, np.frombuffer(joined, np.uint8), offsets
-            start += rows
