@@ -76,12 +76,14 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each distinct text left, all columns kept."""
     staging = Staging(docs.sparkSession, "exact-copies")
+    # beside the id, eight bytes of the digest tell texts apart; a narrow table is more often broadcast
+    mark = F.substring(F.unhex("text_sha256"), 1, 8)
     verdicts = (exact_copies(docs, id_column, text_column).where("group_size > 1")
-                .groupBy(F.col(id_column).alias("_id"), F.unhex("text_sha256").alias("_digest"), "kept")
+                .groupBy(F.col(id_column).alias("_id"), mark.alias("_mark"), "kept")
                 .agg(F.count(F.lit(1)).alias("rows")))
     verdicts = staging.write(verdicts.where("not kept or rows > 1"))
     digest = F.unhex(F.sha2(F.coalesce(docs[text_column], F.lit("")), 256))
-    same = docs[id_column].eqNullSafe(verdicts["_id"]) & (digest == verdicts["_digest"])
+    same = docs[id_column].eqNullSafe(verdicts["_id"]) & (F.substring(digest, 1, 8) == verdicts["_mark"])
     single = docs.join(verdicts, same, "left_anti")
     # rows that repeat both the id and the text
     repeated = docs.join(verdicts.where("kept"), same, "left_semi").dropDuplicates([id_column, text_column])
