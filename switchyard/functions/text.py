@@ -47,39 +47,22 @@ def strip_trailing_cr(col: Column) -> Column:
     return F.regexp_replace(col, "\r\\z", "")
 
 
-# One CSV field with double-quote quoting: a quoted field with doubled inner
-# quotes (group 1 holds its inside), or an unquoted run that does not start
-# with a quote, or nothing (group 2).
-_FIELD = r'(?:"((?:[^"]|"")*)"|([^,"][^,]*|))'
-
-
-def csv_field_pattern(n_fields: int) -> str:
-    """Anchored regex matching a line of exactly ``n_fields`` CSV fields."""
-    return r"\A" + ",".join([_FIELD] * n_fields) + r"\z"
-
-
-# A field found anywhere in a line: it starts at the line start or after a
-# comma and ends before a comma or the line end.
-_FIELD_ANYWHERE = r'(?<=\A|,)(?:"((?:[^"]|"")*)"|([^,"][^,]*))?(?=,|\z)'
-
-
 def csv_fields(line: Column, n_fields: int) -> tuple[Column, Column]:
     """Split a CSV line into exactly ``n_fields`` unquoted text fields.
 
     Returns ``(ok, fields)``: ``ok`` is true when the line holds exactly that
     many fields and ``fields`` is an array of them, quotes removed. Lines
-    without a double quote, by far the most common, take a plain split. A
-    quoted line is checked against the anchored pattern once, and its fields
-    come from two ``regexp_extract_all`` passes: the inside of quoted fields
-    (doubled quotes undone) and the plain fields, one of which is empty for
-    every field. The expression stays the same size for any field count.
+    without a double quote, by far the most common, take a plain split;
+    others go through Spark's CSV parser, whatever a field's length.
     """
+    names = [f"f{i}" for i in range(n_fields)]
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in (*names, "malformed")),
+                        {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    # one opaque expression: the optimizer would otherwise parse the line once for every use of a field
+    split = F.transform(F.array(parsed), lambda row: F.struct(
+        row["malformed"].isNull().alias("ok"),
+        F.array(*(F.coalesce(row[name], F.lit("")) for name in names)).alias("fields")))[0]
     has_quote = line.contains('"')
     plain = F.split(line, ",", -1)
-    inner = F.regexp_extract_all(line, F.lit(_FIELD_ANYWHERE), 1)
-    bare = F.regexp_extract_all(line, F.lit(_FIELD_ANYWHERE), 2)
-    quoted = F.zip_with(inner, bare, lambda q, b: F.concat(F.replace(q, F.lit('""'), F.lit('"')), b))
-    ok = F.when(has_quote, line.rlike(csv_field_pattern(n_fields))) \
-          .otherwise(F.size(plain) == n_fields)
-    fields = F.when(has_quote, quoted).otherwise(plain)
-    return ok, fields
+    ok = F.when(has_quote, split["ok"]).otherwise(F.size(plain) == n_fields)
+    return ok, F.when(has_quote, split["fields"]).otherwise(plain)

@@ -59,19 +59,3 @@ def truncate_to_hour(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (both ``timestamp_ntz``)."""
     return F.timestamp_diff("SECOND", earlier, later)
-
-
-def ntz_as_instant(ts: Column) -> Column:
-    """A ``timestamp_ntz`` as the UTC instant with the same wall-clock value.
-
-    Streaming watermarks need an instant type. The conversion goes through
-    epoch microseconds, so it never depends on the session time zone.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
-
-
-def instant_as_ntz(ts: Column) -> Column:
-    """The inverse of ``ntz_as_instant``."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)

@@ -277,3 +277,40 @@ def traffic_quarantine_lines_report(spark: SparkSession, data_dir: str) -> DataF
     """Every dropped or quarantined raw line with its reason and original
     text, as the load's quarantine table holds them, for inspection and replay."""
     return rejected_lines(classify_lines(read_table(spark, data_dir, "cdr_lines")))
+
+
+# --- resends ----------------------------------------------------------------
+
+def compare_resends(lines: DataFrame) -> DataFrame:
+    """For every file that arrived again as ``..._resend.csv``: its data lines,
+    the first delivery's, and how many the two have in common.
+
+    Lines compare exactly, but for carriage returns at their end; headers and
+    empty lines don't count, nor does the order. Each distinct line is first
+    counted per delivery, so no file is ever gathered in one place. Resends
+    without a first delivery are left out.
+    """
+    text = F.regexp_replace("line", "\r+\\z", "")
+    is_resend = F.col("file_name").endswith("_resend.csv")
+    original = F.when(is_resend, F.regexp_replace("file_name", r"_resend\.csv\z", ".csv")).otherwise(F.col("file_name"))
+    rows = lines.select(original.alias("original_file"), is_resend.alias("again"), text.alias("text"),
+                        ((F.col("line_no") > 1) & (text != "")).alias("is_data"))
+    deliveries = (rows.groupBy("original_file").agg(F.bool_or("again").alias("resent"), F.bool_or(~F.col("again")).alias("sent"))
+                  .where("resent and sent").select("original_file"))
+    first, second = F.count_if(~F.col("again")), F.count_if(F.col("again"))
+    per_line = (rows.where("is_data").groupBy("original_file", "text").agg(first.alias("first"), second.alias("second")))
+    counts = per_line.groupBy("original_file").agg(
+        F.sum("first").alias("original_lines"), F.sum("second").alias("resend_lines"),
+        F.sum(F.least("first", "second")).alias("common_lines"))
+    found = deliveries.join(counts, "original_file", "left").na.fill(0)
+    return found.select(
+        F.regexp_replace("original_file", r"\.csv\z", "_resend.csv").alias("file_name"), "original_file",
+        "original_lines", "resend_lines", "common_lines",
+        ((F.col("original_lines") == F.col("common_lines")) & (F.col("resend_lines") == F.col("common_lines"))).alias("identical"))
+
+
+def cdr_file_resend_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit files delivered twice before they load twice."""
+    columns = ["file_name", "line_no", "line"]
+    return compare_resends(read_table(spark, data_dir, "cdr_lines").select(columns)
+                           .union(read_table(spark, data_dir, "cdr_resends").select(columns)))

@@ -26,7 +26,7 @@ def contact_vertices(traffic: DataFrame) -> DataFrame:
     return callers.union(callees).where(F.col("v").isNotNull()).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, component): the smallest vertex id reachable from each vertex.
 
     Min-label propagation over undirected edges, with pointer jumping (a
@@ -39,7 +39,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = (forward.union(backward)
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = und.join(labels.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), "label")
         proposed = labels.union(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
@@ -65,7 +65,7 @@ def with_component_sizes(components: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-7, max_rounds: int = 300) -> DataFrame:
+             tolerance: float = 1e-7) -> DataFrame:
     """(msisdn, rank): the PageRank vector summing to 1.
 
     Edges are distinct pairs without self-loops; vertices without out-edges
@@ -80,7 +80,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     ranks = vertices.select("v", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling_flag = (vertices.join(out_degree.withColumnRenamed("src", "v"), "v", "left")
                      .select("v", F.col("deg").isNull().alias("dangling")).checkpoint())
-    for _ in range(max_rounds):
+    while True:
         dangling_mass = (ranks.join(dangling_flag, "v").where("dangling")
                          .agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0])
         contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")

@@ -32,8 +32,9 @@ def _vget(variant: str, path: str, type_name: str = "variant") -> Column:
     return F.try_variant_get(F.col(variant), path, type_name)
 
 
-def _key_path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
+def _by_key(variant: Column, key: str) -> Column:
+    """The value of an object's key, whatever characters the key has."""
+    return F.try_element_at(F.try_variant_get(variant, "$", "map<string,variant>"), F.lit(key))
 
 
 def split_elements(event_files: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def parse_elements(event_files: DataFrame) -> DataFrame:
         "file_name", "received_at", "element_no", "v",
         F.when(F.schema_of_variant(ts_v) == "STRING",
                _vget("v", "$.timestamp", "string")).alias("timestamp_text"),
-        _vget("v", "$.user_id", "bigint").alias("user_id"),
+        F.when(F.schema_of_variant(_vget("v", "$.user_id")) == "BIGINT",
+               _vget("v", "$.user_id", "bigint")).alias("user_id"),
         _vget("v", "$.event_type", "string").alias("event_type"),
         (F.schema_of_variant(_vget("v", "$.event_type")) == "STRING").alias("event_type_is_text"),
         details.alias("details"),
@@ -103,7 +105,7 @@ def with_flat_columns(parsed: DataFrame, keys: Sequence[str] | None) -> DataFram
     if keys is None:
         raw = F.to_json(F.col("details"))
     else:
-        raw = F.to_json(F.struct(*[_vget("details", _key_path(k)).alias(k) for k in keys]),
+        raw = F.to_json(F.struct(*[_by_key(F.col("details"), k).alias(k) for k in keys]),
                         {"ignoreNullFields": "false"})
     typed = parsed.where(F.col("timestamp").isNotNull())
     return typed.select(
@@ -142,14 +144,14 @@ def complete_details(events: DataFrame) -> DataFrame:
     keys = sorted(r["k"] for r in events.where(F.col("details_raw").isNotNull())
                   .select(F.explode(F.json_object_keys(F.col("details_raw"))).alias("k"))
                   .distinct().collect())
-    full = F.to_json(F.struct(*[F.try_variant_get(parsed, _key_path(k), "variant").alias(k)
+    full = F.to_json(F.struct(*[_by_key(parsed, k).alias(k)
                                 for k in keys]), {"ignoreNullFields": "false"})
     return events.withColumn("details_raw", F.when(F.col("details_raw").isNotNull(), full))
 
 
 def detail_value(name: str, type_name: str = "string") -> Column:
     """A details field of an event row from ``events_with_details``."""
-    return _vget("details", _key_path(name), type_name)
+    return _vget("details", f"$.{name}", type_name)
 
 
 def parse_rejects(event_files: DataFrame) -> DataFrame:

@@ -1,18 +1,13 @@
-"""A replay-safe log of micro-batch outputs, and its latest state.
+"""A replay-safe log of micro-batch outputs.
 
 Each micro-batch writes its rows to ``<folder>/batch_id=<n>``, replacing that
 folder. A batch replayed after a restart rewrites the same folder, so the
-log never holds a batch twice. For streaming aggregates in update mode each
-batch holds the keys it changed; the current result is, per key, the row of
-the greatest batch id.
+log never holds a batch twice. Batches log partial sums, which readers add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -21,12 +16,3 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
-
-
-def latest_versions(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the latest batch (a grouped ``max_by``,
-    so the log is never sorted as a whole)."""
-    log = read_log(spark, folder)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")

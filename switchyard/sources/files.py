@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import strip_bom, strip_trailing_cr
 
+#: A stream takes files of any age; by default Spark skips those a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def _shape(raw: DataFrame) -> DataFrame:
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
@@ -35,7 +38,7 @@ def stream_files(spark: SparkSession, folder: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a stream: files are picked up as they arrive, oldest
     first, and each file is read whole within one micro-batch."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _shape(reader.load(folder))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from switchyard.functions.timestamps import instant_as_ntz, ntz_as_instant
+from switchyard.functions.timestamps import truncate_to_hour
 from switchyard.plans.events import (assign_event_ids, complete_details, enrich,
                                      parse_elements, with_flat_columns)
 from switchyard.schemas import ENRICHED_COLUMNS, FLAT_EVENT_COLUMNS
-from switchyard.sinks.versioned import latest_versions, write_batch
+from switchyard.sinks.versioned import read_log, write_batch
 from switchyard.sources.files import stream_files
-from switchyard.streaming.traffic_stream import DEFAULT_LATENESS, _trigger
+from switchyard.streaming.traffic_stream import _trigger
 
 
 def events_stream(spark: SparkSession, landing: str,
@@ -64,29 +64,26 @@ def read_stream_enriched(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, landing: str, log_path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                        processing_time: str | None = None,
+                        available_now: bool = True, processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain per-hour, per-type, per-user event counts.
+    """Log every micro-batch's event counts per hour, type and user.
 
-    Streaming aggregates cannot count distinct values, so the state keeps
-    one count per (hour, type, user); ``hourly_counts`` folds those into
-    events and distinct users per hour and type.
+    ``hourly_counts`` adds them up into events and distinct users per hour
+    and type. No state is kept, so late events always count.
     """
+    def log_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.where(F.col("timestamp").isNotNull())
+                  .groupBy(truncate_to_hour(F.col("timestamp")).alias("window_start"), "event_type", "user_id")
+                  .agg(F.count(F.lit(1)).alias("events")))
+        write_batch(counts, log_path, batch_id)
+
     events = events_stream(spark, landing, max_files_per_trigger)
-    per_user = (events.withColumn("event_time", ntz_as_instant(F.col("timestamp")))
-                .withWatermark("event_time", lateness)
-                .groupBy(F.window("event_time", "1 hour"), "event_type", "user_id")
-                .agg(F.count(F.lit(1)).alias("events"))
-                .select(instant_as_ntz(F.col("window.start")).alias("window_start"), "event_type", "user_id",
-                        "events"))
-    writer = (per_user.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id))
-              .option("checkpointLocation", checkpoint))
+    writer = events.writeStream.foreachBatch(log_counts).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def hourly_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    per_user = latest_versions(spark, log_path, ["window_start", "event_type", "user_id"])
+    per_user = read_log(spark, log_path).groupBy("window_start", "event_type", "user_id").agg(
+        F.sum("events").alias("events"))
     return per_user.groupBy("window_start", "event_type").agg(
-        F.sum("events").cast("long").alias("events"), F.count("user_id").alias("users"))
+        F.sum("events").alias("events"), F.count("user_id").alias("users"))

@@ -17,17 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from switchyard.functions.timestamps import instant_as_ntz, ntz_as_instant
+from switchyard.functions.timestamps import truncate_to_hour
 from switchyard.plans.cdr_load import accepted_records, classify_lines, rejected_lines
 from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
-from switchyard.sinks.versioned import latest_versions, write_batch
-from switchyard.sources.files import file_lines, stream_files
-
-# How far event time may lag behind the newest record seen: records come up
-# to three days late relative to the day their file is delivered, and a file
-# may hold records of its own delivery day.
-DEFAULT_LATENESS = "4 days"
-
+from switchyard.sinks.versioned import read_log, write_batch
+from switchyard.sources.files import ANY_AGE, file_lines, stream_files
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -73,66 +67,61 @@ def read_loaded_traffic(spark: SparkSession, table_path: str) -> DataFrame:
 def traffic_table_stream(spark: SparkSession, table_path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed traffic table as a stream of newly committed rows."""
-    reader = spark.readStream.schema(TRAFFIC_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(TRAFFIC_SCHEMA).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(table_path)
 
 
 def start_city_hourly(spark: SparkSession, table_path: str, log_path: str, checkpoint: str,
-                      lateness: str = DEFAULT_LATENESS, available_now: bool = True,
-                      processing_time: str | None = None,
+                      available_now: bool = True, processing_time: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly records, voice minutes and revenue per caller city, maintained
+    """Hourly records, voice seconds and revenue per caller city, maintained
     from the records the load commits to the traffic table.
 
-    A watermarked windowed aggregate in update mode: state for an hour is
-    kept until the watermark passes it, so late records still count, and
-    each micro-batch logs the hours it changed.
+    Each micro-batch logs its own sums per hour and city, which
+    ``city_hourly`` adds up. No state is kept, so a record counts however
+    late it comes and whatever other records' dates are.
     """
-    accepted = traffic_table_stream(spark, table_path, max_files_per_trigger)
     voice = F.when(F.col("event_type") == "voice", F.col("duration"))
-    hourly = (accepted.withColumn("event_time", ntz_as_instant(F.col("timestamp")))
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour"), "caller_city")
-              .agg(F.count(F.lit(1)).alias("records"),
-                   (F.coalesce(F.sum(voice), F.lit(0.0)).cast("double") / 60.0).alias("voice_minutes"),
-                   F.sum("cost").cast("long").alias("revenue"))
-              .select(instant_as_ntz(F.col("window.start")).alias("window_start"), "caller_city", "records",
-                      "voice_minutes", "revenue"))
-    writer = (hourly.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, log_path, batch_id))
-              .option("checkpointLocation", checkpoint))
+
+    def log_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.where(F.col("timestamp").isNotNull())
+                .groupBy(truncate_to_hour(F.col("timestamp")).alias("window_start"), "caller_city")
+                .agg(F.count(F.lit(1)).alias("records"), F.sum(voice.cast("double")).alias("voice_seconds"),
+                     F.sum("cost").alias("revenue")))
+        write_batch(sums, log_path, batch_id)
+
+    accepted = traffic_table_stream(spark, table_path, max_files_per_trigger)
+    writer = accepted.writeStream.foreachBatch(log_sums).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def city_hourly(spark: SparkSession, log_path: str) -> DataFrame:
-    return latest_versions(spark, log_path, ["window_start", "caller_city"]).select(
-        "window_start", "caller_city", "records", "voice_minutes", "revenue")
-
+    return read_log(spark, log_path).groupBy("window_start", "caller_city").agg(
+        F.sum("records").alias("records"),
+        (F.coalesce(F.sum("voice_seconds"), F.lit(0.0)) / 60.0).alias("voice_minutes"),
+        F.sum("revenue").alias("revenue"))
+
+
+def start_roaming_sums(spark: SparkSession, table_path: str, log_path: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Log every micro-batch's roaming data volume per subscriber and clock hour."""
+    def log_sums(batch: DataFrame, batch_id: int) -> None:
+        roaming = batch.where((F.col("is_roaming") == F.lit(True)) & (F.col("event_type") == "data")
+                              & F.col("timestamp").isNotNull())
+        sums = (roaming.groupBy("caller_msisdn", truncate_to_hour(F.col("timestamp")).alias("window_start"))
+                .agg(F.sum(F.col("volume").cast("double")).alias("volume"), F.count(F.lit(1)).alias("sessions")))
+        write_batch(sums, log_path, batch_id)
 
-def start_roaming_alerts(spark: SparkSession, table_path: str, alert_path: str, checkpoint: str,
-                         threshold_mb: float = 500.0, lateness: str = DEFAULT_LATENESS,
-                         available_now: bool = True, processing_time: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Alert when a subscriber's roaming data in one clock hour exceeds the
-    threshold; an hour's alert is re-emitted as late records raise its total."""
     accepted = traffic_table_stream(spark, table_path, max_files_per_trigger)
-    roaming = accepted.where((F.col("is_roaming") == F.lit(True)) & (F.col("event_type") == "data"))
-    hourly = (roaming.withColumn("event_time", ntz_as_instant(F.col("timestamp")))
-              .withWatermark("event_time", lateness)
-              .groupBy("caller_msisdn", F.window("event_time", "1 hour"))
-              .agg(F.sum("volume").cast("double").alias("total_volume"),
-                   F.count(F.lit(1)).alias("sessions"))
-              .where(F.col("total_volume") > threshold_mb)
-              .select("caller_msisdn", instant_as_ntz(F.col("window.start")).alias("window_start"),
-                      "total_volume", "sessions"))
-    writer = (hourly.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, alert_path, batch_id))
-              .option("checkpointLocation", checkpoint))
+    writer = accepted.writeStream.foreachBatch(log_sums).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
-def roaming_alerts(spark: SparkSession, alert_path: str) -> DataFrame:
-    return latest_versions(spark, alert_path, ["caller_msisdn", "window_start"]).select(
-        "caller_msisdn", "window_start", "total_volume", "sessions")
+def roaming_alerts(spark: SparkSession, log_path: str, threshold_mb: float = 500.0) -> DataFrame:
+    """Subscribers whose roaming data in one clock hour exceeds the threshold so far."""
+    return (read_log(spark, log_path).groupBy("caller_msisdn", "window_start")
+            .agg(F.sum("volume").alias("total_volume"), F.sum("sessions").alias("sessions"))
+            .where(F.col("total_volume") > threshold_mb))
