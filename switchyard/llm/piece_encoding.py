@@ -186,7 +186,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_column: str = "text", i
 
     With ``exact_column`` the ids are decoded again at once, and the column
     says whether they give the text back. ``model_file`` is read on the driver
-    and sent to the tasks. A null text has null ids and an empty text has
+    and sent to the workers. A null text has null ids and an empty text has
     none; both are exact. All other columns and rows are passed through;
     columns already named like the new ones are replaced.
     """

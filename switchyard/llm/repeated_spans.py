@@ -17,7 +17,7 @@ suffixes of a corpus would move a row per byte, so suffixes meet by anchors:
 
 Repeats within a task are settled before any shuffle, so a passage in a third
 of all documents moves once per task. Segments of a very common anchor are
-dealt over many tasks, and only their distinct windows meet once more.
+dealt over many partitions, and only their distinct windows meet once more.
 """
 
 from __future__ import annotations
@@ -144,7 +144,7 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray,
 
     Returns the segment and the start of each candidate window, whether an
     earlier one equals it, and its hash. Segments come in corpus order. Where
-    the group was dealt over several tasks, every window is a candidate.
+    the group was dealt over several partitions, every window is a candidate.
     """
     hashes, backwards = PrefixHashes(data), PrefixHashes(data[::-1].copy())
     first, last = offsets[:-1], offsets[1:]
@@ -186,18 +186,18 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray,
 def _shared_windows(segments: DataFrame, id_type: str) -> DataFrame:
     """Settle windows among different segments of an anchor: rows (id, tie, start,
     windows, key, check). A null check marks repeats; other rows, from anchors
-    dealt over several tasks, are windows still to be compared between tasks."""
+    dealt over several partitions, are windows still to be compared between them."""
     def settle(rows: pa.Table) -> pa.RecordBatch:
         texts = rows.column("bytes").combine_chunks()
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         offsets = np.concatenate(([0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)))
         anchors, salts = rows.column("anchor").to_numpy(), rows.column("salt").to_numpy()
         group_of = np.cumsum(np.append(False, (anchors[1:] != anchors[:-1]) | (salts[1:] != salts[:-1])))
-        in_tasks = rows.column("dealt").to_numpy()
-        of, start, again, keys = repeated_windows(data, offsets, anchors, group_of, in_tasks)
+        is_dealt = rows.column("dealt").to_numpy()
+        of, start, again, keys = repeated_windows(data, offsets, anchors, group_of, is_dealt)
         begin = rows.column("start").to_numpy()
         doc, at, windows = _runs(of[again], start[again], np.ones(int(again.sum()), np.int64))
-        dealt = ~again & in_tasks[of]
+        dealt = ~again & is_dealt[of]
         check = PrefixHashes(data[::-1].copy()).spans(
             len(data) - (offsets[of[dealt]] + start[dealt] + LEAST), len(data) - (offsets[of[dealt]] + start[dealt]))
         picked = pa.array(np.concatenate((doc, of[dealt])))

@@ -85,7 +85,7 @@ def assign_groups(groups: DataFrame, shards: int, staging: Staging) -> DataFrame
 
 
 def number_rows(rows: DataFrame, shard: str, by: list[str], slot: str, staging: Staging) -> DataFrame:
-    """Number the rows of every shard from 0 without gaps, in as many tasks as they need."""
+    """Number the rows of every shard from 0 without gaps, in as many partitions as they need."""
     parts = -(-rows.count() // NUMBERED_ROWS) or 1
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(parts)))
     before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
