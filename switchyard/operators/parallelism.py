@@ -1,4 +1,4 @@
-"""Keep enough tasks busy when an input arrives in few, heavy splits."""
+"""Keep the cluster busy when an input arrives in few, heavy splits."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def spread(df: DataFrame, min_partitions: int | None = None,
            by: Sequence[str] = ()) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
+    """Spread rows over at least ``min_partitions`` partitions (default: the
     cluster's default parallelism) when the input has fewer splits.
 
     With ``by`` (columns that identify a row, such as a file name and line
@@ -18,7 +18,7 @@ def spread(df: DataFrame, min_partitions: int | None = None,
     without the sort a round-robin split needs to be repeatable.
 
     Raw text tables can arrive as a few large Parquet row groups, and per-row
-    parsing (JSON bodies, CSV lines) would then run in a handful of tasks. On
+    parsing (JSON bodies, CSV lines) would then run in a handful of places. On
     an input that already has enough splits this is a no-op, so large inputs
     never pay for an extra shuffle. Streams are left as they are.
     """

@@ -13,6 +13,8 @@ never gathered into one task, so a huge file splits like any other input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ from switchyard.functions.text import (BOM, ascii_digits, csv_fields, is_decimal
                                        strip_trailing_cr)
 from switchyard.functions.timestamps import date_from_name, parse_space_timestamp
 from switchyard.operators.parallelism import spread
-from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS
+from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 from switchyard.sinks.tables import append_table, ensure_table
 from switchyard.sources.tables import read_table
-from switchyard.schemas import TRAFFIC_SCHEMA
+
+logger = logging.getLogger(__name__)
 
 ACCEPTED, DROPPED, QUARANTINED = "accepted", "dropped", "quarantined"
 
@@ -231,8 +234,9 @@ def _ingest_job(spark: SparkSession, data_dir: str, allow_missing_callee: bool)
     from switchyard.session import work_dir
     root = work_dir(spark, "traffic-load")
     table, quarantine = f"{root}/traffic", f"{root}/quarantine"
-    ingest_lines(spark, read_table(spark, data_dir, "cdr_lines"), table, quarantine,
-                 allow_missing_callee=allow_missing_callee)
+    accepted = ingest_lines(spark, read_table(spark, data_dir, "cdr_lines"), table, quarantine,
+                            allow_missing_callee=allow_missing_callee)
+    logger.info("accepted records: %s", accepted)
     return spark.read.parquet(table)
 
 

@@ -317,7 +317,3 @@ def event_detail_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_type_variants(parse_elements(read_table(spark, data_dir, "event_files")))
-
-
-def events_dedup_columns(df: DataFrame) -> DataFrame:
-    return df.select("user_id", "event_type", "timestamp", "details_raw", "copies")

@@ -210,7 +210,7 @@ def write_enriched(enriched: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the dates being written, so a
     rerun replaces its dates instead of adding rows. The rebalance on the
-    date spreads a big date over several tasks and files.
+    date spreads a big date over several partitions and files.
     """
     (enriched.select(*ENRICHED_COLUMNS)
      .hint("rebalance", "event_date")
@@ -247,13 +247,6 @@ def event_parse_rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_rejects(read_table(spark, data_dir, "event_files"))
 
 
-def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events with ids joined to typed profiles (not yet written)."""
-    flat = assign_event_ids(events_with_details(read_table(spark, data_dir, "event_files")))
-    profiles = typed_profiles(read_table(spark, data_dir, "profile_lines"))
-    return enrich(flat.select("event_id", *FLAT_EVENT_COLUMNS), profiles)
-
-
 def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str,
                  quarantine_path: str) -> None:
     """The whole enrichment load: repair and type profiles, type events, give

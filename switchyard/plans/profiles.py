@@ -3,7 +3,7 @@ and keep one current profile per user.
 
 The export tool wraps every line in double quotes and adds a byte-order mark
 and CRLF endings; repair strips those from the line ends. Parsing is a
-per-line projection, so profile files of any size split across tasks.
+per-line projection, so profile files of any size split across the cluster.
 """
 
 from __future__ import annotations

@@ -361,11 +361,6 @@ def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRAFFIC_COLUMNS, F.col("day").cast("date").alias("day"))
 
 
-def hourly_windows(accepted: DataFrame) -> DataFrame:
-    """The clock-hour start of each record, zoneless."""
-    return accepted.withColumn("window_start", truncate_to_hour(F.col("timestamp")))
-
-
 # --- jobs over a data folder ------------------------------------------------
 
 def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:

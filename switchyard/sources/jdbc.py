@@ -12,7 +12,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
     """Read ``table``; zoneless database timestamps stay ``timestamp_ntz``.
 
     With ``partition_column`` and its bounds the read is split into
-    ``num_partitions`` range queries run by parallel tasks (rows outside the
+    ``num_partitions`` range queries run in parallel (rows outside the
     bounds still land in the first or last range), instead of one task
     reading the whole table through one connection.
     """
