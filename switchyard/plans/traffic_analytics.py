@@ -80,10 +80,12 @@ def revenue_rollup(traffic: DataFrame) -> DataFrame:
     """
     gid_to_level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1) \
         .when(F.col("_gid") == 3, 2).otherwise(3)
-    rolled = (traffic.withColumn("day", _day())
-              .rollup("day", "caller_city", "event_type")
+    # the roll-up copies its input for every level, so it gets sums, not records
+    cells = (traffic.groupBy(_day().alias("day"), "caller_city", "event_type")
+             .agg(_sum0(F.col("cost")).alias("cost"), _rows().alias("rows")))
+    rolled = (cells.rollup("day", "caller_city", "event_type")
               .agg(F.grouping_id().alias("_gid"), _sum0(F.col("cost")).alias("revenue"),
-                   _rows().alias("records")))
+                   F.coalesce(F.sum("rows"), F.lit(0)).alias("records")))
     return rolled.select(gid_to_level.cast("int").alias("level"), "day", "caller_city",
                          "event_type", "revenue", "records")
 
@@ -148,20 +150,29 @@ def subscriber_rolling_7d_cost(traffic: DataFrame) -> DataFrame:
                         F.sum("records").over(week).cast("long").alias("records_7d"))
 
 
-def cost_outlier_days(traffic: DataFrame, min_days: int = 7, sigmas: float = 3.0) -> DataFrame:
+def cost_outlier_days(traffic: DataFrame, min_days: int = 7, sigmas: int = 3) -> DataFrame:
     """Subscriber days spending more than ``sigmas`` population standard
     deviations above the subscriber's own daily mean (with ``min_days`` days
-    of history or more)."""
+    of history or more).
+
+    The limit is compared in whole numbers, squared and multiplied by the
+    number of days, so a day exactly at the limit is never flagged.
+    """
     daily = _timed(traffic).groupBy("caller_msisdn", "day").agg(
         _sum0(F.col("cost")).alias("day_cost"))
     per_sub = Window.partitionBy("caller_msisdn")
+    exact = F.col("day_cost").cast("decimal(19,0)")
     stats = daily.select("caller_msisdn", "day", "day_cost",
                          F.avg("day_cost").over(per_sub).alias("mean_cost"),
                          F.stddev_pop("day_cost").over(per_sub).alias("std_cost"),
-                         F.count(F.lit(1)).over(per_sub).alias("_days"))
-    return stats.where((F.col("_days") >= min_days)
-                       & (F.col("day_cost") > F.col("mean_cost") + sigmas * F.col("std_cost"))) \
-        .drop("_days")
+                         F.count(F.lit(1)).over(per_sub).alias("_days"),
+                         F.sum("day_cost").over(per_sub).alias("_sum"),
+                         F.sum(exact * exact).over(per_sub).alias("_squares"))
+    above = (F.col("_days") * F.col("day_cost") - F.col("_sum")).cast("decimal(19,0)")
+    total = F.col("_sum").cast("decimal(19,0)")
+    spread = F.col("_days") * F.col("_squares") - total * total
+    return stats.where((F.col("_days") >= min_days) & (above > 0) & (above * above > sigmas * sigmas * spread)) \
+        .drop("_days", "_sum", "_squares")
 
 
 def cost_quantiles_by_type(traffic: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from switchyard.functions.text import csv_fields
 from switchyard.plans.cdr_load import cdr_file_resend_check_report
 from switchyard.plans.events import flatten_events
+from switchyard.plans.traffic_analytics import cost_outlier_days
 from switchyard.sources.files import stream_files
 from switchyard.streaming.traffic_stream import city_hourly, start_city_hourly
 
@@ -72,3 +73,13 @@ def test_a_misdated_record_removes_nothing(spark, scratch):
         start_city_hourly(spark, f"{scratch}/traffic", f"{scratch}/log", f"{scratch}/checkpoint").awaitTermination()
     assert sorted((row.window_start.year, row.records, row.voice_minutes, row.revenue)
                   for row in city_hourly(spark, f"{scratch}/log").collect()) == [(2025, 2, 2.0, 10), (2052, 1, 1.0, 5)]
+
+
+def test_days_exactly_at_the_cost_limit_are_not_flagged(spark):
+    # of ten days, nine free and one paid, the paid one lies exactly at mean + 3 deviations
+    rows = spark.range(360).selectExpr("id as caller_msisdn", "explode(sequence(1, 10)) as d").selectExpr(
+        "caller_msisdn", "make_timestamp_ntz(2025, 6, d, 1, 0, 0) as timestamp",
+        "cast(if(d = 4, 7 * caller_msisdn + 1, 0) as int) as cost")
+    assert cost_outlier_days(rows).count() == 0
+    one_more = rows.unionByName(rows.selectExpr("caller_msisdn", "timestamp + interval 20 days as timestamp", "0 as cost"))
+    assert cost_outlier_days(one_more).count() == 360
