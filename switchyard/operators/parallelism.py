@@ -7,26 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Session setting: over how many partitions raw text is dealt out before it is parsed.
+PARSE_PARTITIONS = "switchyard.parse.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None,
-           by: Sequence[str] = ()) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` partitions (default: the
-    cluster's default parallelism) when the input has fewer splits.
 
-    With ``by`` (columns that identify a row, such as a file name and line
-    number) rows are hash-partitioned on them: balanced and repeatable
-    without the sort a round-robin split needs to be repeatable.
+def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows over the number of partitions that the session names, if any.
 
-    Raw text tables can arrive as a few large Parquet row groups, and per-row
-    parsing (JSON bodies, CSV lines) would then run in a handful of places. On
-    an input that already has enough splits this is a no-op, so large inputs
-    never pay for an extra shuffle. Streams are left as they are.
+    Raw text tables can arrive as a few large Parquet row groups, and parsing
+    (JSON bodies, CSV lines) would then run in a handful of places. Inputs with
+    enough splits are better left as they are, which is the default. ``by``
+    names the columns that identify a row, such as file name and line number.
+    Streams are never dealt out.
     """
-    if df.isStreaming:
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if df.isStreaming or not partitions:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if by:
-        return df.repartition(target, *[F.col(c) for c in by])
-    return df.repartition(target)
+    return df.repartition(int(partitions), *[F.col(c) for c in by])

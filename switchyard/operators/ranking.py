@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from switchyard.session import checkpoint_root
+from switchyard.staging import Staging
 
 
 def _order(value: str) -> Column:
@@ -55,11 +56,12 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     checkpointed (so both passes below see the same split), the per-partition
     totals (one row per partition) give each partition its offset, and each
     partition ranks its own values. The value-to-rank table is then joined
-    back; adaptive execution broadcasts it when it is measured small and
+    back; the rows are staged for that, so whatever made them runs once. Adaptive execution broadcasts it when it is measured small and
     splits skewed join partitions when one value is very common.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    df = Staging(spark, "ranked").write(df)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_type = df.schema[value].dataType
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))

@@ -6,9 +6,10 @@ projection: an ordered chain of rules gives its outcome (accepted, dropped,
 quarantined) and the first rule it breaks. Accepted lines are typed into the
 traffic table's schema and appended to it; the rest go to a quarantine table.
 
-The only join is with the per-file header check, one row per file, which
-adaptive execution broadcasts once it has measured it. Lines of one file are
-never gathered into one task, so a huge file splits like any other input.
+The only join is with the files whose header is right, one row per file. That
+list is written down first, so Spark knows its size and need not shuffle the
+lines for it. Lines of one file are never gathered into one task, so a huge
+file splits like any other input.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from switchyard.functions.text import (BOM, ascii_digits, csv_fields, is_decimal
 from switchyard.functions.timestamps import date_from_name, parse_space_timestamp
 from switchyard.operators.parallelism import spread
 from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
+from switchyard.sinks.published import add_rows, published_table
 from switchyard.sinks.tables import append_table, ensure_table
 from switchyard.sources.tables import read_table
+from switchyard.staging import Staging
 
 logger = logging.getLogger(__name__)
 
@@ -88,9 +91,9 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     framed = frame_lines(spread(lines, by=["file_name", "line_no"]))
     body = framed.where((F.col("line_no") > 1) & (F.col("text") != ""))
     if "header_ok" not in lines.columns:
-        headers = (framed.where(F.col("line_no") == 1)
-                   .select("file_name", (F.col("text") == CDR_HEADER).alias("header_ok")))
-        body = body.join(headers, "file_name", "left")
+        headed = (frame_lines(lines.where(F.col("line_no") == 1)).where(F.col("text") == CDR_HEADER)
+                  .select("file_name", F.lit(True).alias("header_ok")).distinct())
+        body = body.join(Staging(lines.sparkSession, "headers").write(headed), "file_name", "left")
 
     ok, fields = csv_fields(F.col("text"), 10)
     body = body.select("file_name", "line_no", "line", "header_ok",
@@ -196,20 +199,18 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str,
     Creates the table when absent, appends the accepted rows (no
     deduplication: the table has no key, so loading a file twice appends its
     rows twice) and appends dropped and quarantined lines, with file, line
-    number and reason, to the quarantine table. The classification is
-    persisted so the two writes share one pass over the input.
+    number and reason, to the quarantine table. The classified lines are
+    staged on shared storage, so the two writes share one pass over the input.
     """
     ensure_table(spark, table_path, TRAFFIC_SCHEMA)
-    classified = classify_lines(lines, allow_missing_callee).persist()
-    try:
-        observation = Observation("traffic_load")
-        accepted = accepted_records(classified).observe(
-            observation, F.count(F.lit(1)).alias("accepted"))
-        append_table(accepted, table_path)
-        append_table(rejected_lines(classified), quarantine_path)
-        return int(observation.get["accepted"])
-    finally:
-        classified.unpersist()
+    staging = Staging(spark, "classified")
+    classified = staging.write(classify_lines(lines, allow_missing_callee))
+    observation = Observation("traffic_load")
+    accepted = accepted_records(classified).observe(observation, F.count(F.lit(1)).alias("accepted"))
+    append_table(accepted, table_path)
+    append_table(rejected_lines(classified), quarantine_path)
+    staging.discard(classified)
+    return int(observation.get["accepted"])
 
 
 # --- jobs over a data folder ------------------------------------------------
@@ -253,28 +254,27 @@ def traffic_ingest_keep_empty_callee_job(spark: SparkSession, data_dir: str) ->
 def new_records(candidates: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct candidate rows that the table does not already hold.
 
-    ``EXCEPT DISTINCT`` compares all ten columns with nulls equal, planned as
-    one anti-join on all columns after a distinct.
+    Candidates have a timestamp, so of the table only the days that occur
+    among them are compared. ``EXCEPT DISTINCT`` compares all ten columns with
+    nulls equal, planned as one anti-join on all columns after a distinct.
     """
-    return candidates.select(*TRAFFIC_COLUMNS).subtract(table.select(*TRAFFIC_COLUMNS))
+    day = F.to_date("timestamp")
+    days = candidates.select(day.alias("_day")).distinct()
+    held = table.join(days, F.to_date(table["timestamp"]) == days["_day"], "left_semi")
+    return candidates.select(*TRAFFIC_COLUMNS).subtract(held.select(*TRAFFIC_COLUMNS))
 
 
 def merge_new_records(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Insert the accepted records of ``lines`` that the table lacks; returns
-    the inserted rows.
+    """Insert the accepted records of ``lines`` that a published table lacks;
+    returns the inserted rows.
 
-    The rows to insert are computed once and written to a staging folder
-    beside the table, then appended in one write, whose commit makes them
-    visible together. Running the merge again inserts nothing.
+    The rows become visible together. Running the merge again inserts nothing.
     """
-    import uuid
-
-    candidates = accepted_records(classify_lines(lines))
-    inserted = new_records(candidates, spark.read.parquet(table_path))
-    staged = f"{table_path.rstrip('/')}.merge-{uuid.uuid4().hex[:12]}"
-    inserted.write.parquet(staged)
-    append_table(spark.read.parquet(staged), table_path)
-    return spark.read.parquet(staged).select(*TRAFFIC_COLUMNS)
+    staging = Staging(spark, "merge")
+    candidates = staging.write(accepted_records(classify_lines(lines)))
+    inserted = add_rows(new_records(candidates, published_table(spark, table_path, TRAFFIC_SCHEMA)), table_path)
+    staging.discard(candidates)
+    return inserted
 
 
 def traffic_quarantine_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.plans.traffic_analytics import CONTACT_TYPES, contact_edges
-from switchyard.session import checkpoint_root
 from switchyard.sources.tables import read_table
+from switchyard.staging import Staging
 
 
 def contact_vertices(traffic: DataFrame) -> DataFrame:
     """Every caller and non-null callee of voice and SMS records."""
     contacts = traffic.where(F.col("event_type").isin(*CONTACT_TYPES))
-    callers = contacts.select(F.col("caller_msisdn").alias("v"))
-    callees = contacts.where(F.col("callee_msisdn").isNotNull()).select(F.col("callee_msisdn").alias("v"))
-    return callers.union(callees).where(F.col("v").isNotNull()).distinct()
+    ends = contacts.select(F.explode(F.array("caller_msisdn", "callee_msisdn")).alias("v"))
+    return ends.where(F.col("v").isNotNull()).distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -33,23 +32,22 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     vertex also takes its label's label) so long chains shrink quickly.
     Stops when a round changes no label.
     """
-    checkpoint_root(vertices.sparkSession)
-    forward = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    backward = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    und = (forward.union(backward)
-           .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
+    staging = Staging(vertices.sparkSession, "components")
+    both_ways = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                        F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))
+    und = staging.write(edges.where(F.col("src") != F.col("dst")).select(F.inline(both_ways)).distinct())
+    labels = staging.write(vertices.select("v", F.col("v").alias("label")))
     while True:
         from_neighbours = und.join(labels.withColumnRenamed("v", "a"), "a").select(
             F.col("b").alias("v"), "label")
-        proposed = labels.union(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
-        proposed = proposed.checkpoint()
+        proposed = staging.write(labels.union(from_neighbours).groupBy("v").agg(F.min("label").alias("label")))
         of_label = proposed.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
         jumped = (proposed.join(of_label, "label", "left")
                   .select("v", F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
+        new_labels = staging.write(jumped)
         old = labels.select("v", F.col("label").alias("old_label"))
         changed = new_labels.join(old, "v").where(F.col("label") != F.col("old_label")).count()
+        staging.discard(labels, proposed)
         labels = new_labels
         if changed == 0:
             break
@@ -72,26 +70,28 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     spread their rank evenly over all vertices. Power iteration stops when
     the largest relative change of any rank is below ``tolerance``.
     """
-    checkpoint_root(vertices.sparkSession)
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    staging = Staging(vertices.sparkSession, "pagerank")
+    vertices = staging.write(vertices)
+    links = staging.write(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
+    weighted = staging.write(links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     n = vertices.count()
-    ranks = vertices.select("v", F.lit(1.0 / n).alias("r")).checkpoint()
-    dangling_flag = (vertices.join(out_degree.withColumnRenamed("src", "v"), "v", "left")
-                     .select("v", F.col("deg").isNull().alias("dangling")).checkpoint())
+    ranks = staging.write(vertices.select("v", F.lit(1.0 / n).alias("r")))
+    dangling_flag = staging.write(vertices.join(out_degree.withColumnRenamed("src", "v"), "v", "left")
+                                  .select("v", F.col("deg").isNull().alias("dangling")))
     while True:
         dangling_mass = (ranks.join(dangling_flag, "v").where("dangling")
                          .agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0])
         contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new_ranks = (ranks.select("v").join(contrib, "v", "left")
-                     .select("v", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"))
-                     .checkpoint())
+        new_ranks = staging.write(
+            ranks.select("v").join(contrib, "v", "left")
+            .select("v", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")))
         old = ranks.select("v", F.col("r").alias("old_r"))
         change = (new_ranks.join(old, "v")
                   .agg(F.max(F.abs(F.col("r") - F.col("old_r")) / F.col("r"))).first()[0])
+        staging.discard(ranks)
         ranks = new_ranks
         if change is None or change < tolerance:
             break

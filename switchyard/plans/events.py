@@ -22,6 +22,7 @@ from switchyard.operators.parallelism import spread
 from switchyard.plans.profiles import typed_profiles
 from switchyard.schemas import ENRICHED_COLUMNS, FLAT_EVENT_COLUMNS
 from switchyard.sources.tables import read_table
+from switchyard.staging import Staging
 
 # details keys lifted into their own columns, with their types
 LIFTED_DETAILS = [("page_url", "string"), ("button_id", "string"),
@@ -37,6 +38,27 @@ def _by_key(variant: Column, key: str) -> Column:
     return F.try_element_at(F.try_variant_get(variant, "$", "map<string,variant>"), F.lit(key))
 
 
+def _element_texts(body: Column) -> Column:
+    """JSON texts of the elements of a body's array; null when it is none.
+
+    Read as text, an element that is itself a JSON string loses its quotes and
+    could pass for the object written in it. Bodies where a string starts with
+    a brace are therefore read as variants, which keep the quotes.
+    """
+    quoted = F.transform(F.from_json(body, "array<variant>"), lambda element: F.to_json(element))
+    return F.coalesce(F.when(body.rlike(r'[\[,]\s*"\s*\{'), quoted), F.from_json(body, "array<string>"))
+
+
+def _parse_element(text: Column) -> Column:
+    """An element as a variant. Of a key given twice the last value counts, at
+    the top and in ``details``; elsewhere such an object is null."""
+    fields = F.from_json(text, "timestamp variant, user_id variant, event_type variant, details map<string,variant>")
+    keys = F.map_keys(fields["details"])
+    last = F.filter(F.map_entries(fields["details"]),
+                    lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.coalesce(F.try_parse_json(text), F.to_variant_object(fields.withField("details", F.map_from_entries(last))))
+
+
 def split_elements(event_files: DataFrame) -> DataFrame:
     """One row per array element of every body.
 
@@ -44,7 +66,7 @@ def split_elements(event_files: DataFrame) -> DataFrame:
     for a body that is not a JSON array, which yields one row) and ``v``, the
     element parsed as a variant (null when it is not valid JSON).
     """
-    arr = F.from_json(F.col("body"), "array<string>")
+    arr = _element_texts(F.col("body"))
     rows = spread(event_files, by=["file_name"]).select(
         "file_name", "received_at", arr.isNotNull().alias("_is_array"),
         F.coalesce(arr, F.array(F.lit(None).cast("string"))).alias("_elements"))
@@ -53,7 +75,7 @@ def split_elements(event_files: DataFrame) -> DataFrame:
     return rows.select(
         "file_name", "received_at",
         F.when(F.col("_is_array"), F.col("_pos") + 1).cast("long").alias("element_no"),
-        F.expr("try_parse_json(_text)").alias("v"))
+        _parse_element(F.col("_text")).alias("v"))
 
 
 def parse_elements(event_files: DataFrame) -> DataFrame:
@@ -189,20 +211,16 @@ def enrich(events: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()) ->
     """Left-join events (with ids) to profiles on ``user_id``.
 
     Every event stays; a user with k profile rows gives k rows sharing one
-    event id. Events with a null user can never match, so they bypass the
-    join instead of piling into one shuffle partition. A hot user is split by
-    adaptive skew-join handling, or the profile side is broadcast when it is
-    measured small.
+    event id. Events with a null user can never match; a second key, which
+    varies for them alone, keeps them from piling into one shuffle partition.
+    A hot user is split by adaptive skew-join handling, or the profile side is
+    broadcast when it is measured small.
     """
     people = profiles.select(F.col("user_id").cast("long").alias("user_id"),
-                             "name", "location", "registration_date")
-    known = events.where(F.col("user_id").isNotNull()).join(people, "user_id", "left")
-    anonymous = (events.where(F.col("user_id").isNull())
-                 .withColumn("name", F.lit(None).cast("string"))
-                 .withColumn("location", F.lit(None).cast("string"))
-                 .withColumn("registration_date", F.lit(None).cast("date")))
-    columns = [c for c in ENRICHED_COLUMNS if c in known.columns] + list(keep)
-    return known.select(*columns).unionByName(anonymous.select(*columns))
+                             "name", "location", "registration_date", F.lit(0).cast("long").alias("_spread"))
+    spread_nulls = F.when(F.col("user_id").isNull(), F.xxhash64("timestamp")).otherwise(F.lit(0).cast("long"))
+    joined = events.withColumn("_spread", spread_nulls).join(people, ["user_id", "_spread"], "left")
+    return joined.select(*[c for c in ENRICHED_COLUMNS if c in joined.columns], *keep)
 
 
 def write_enriched(enriched: DataFrame, path: str) -> None:
@@ -255,21 +273,18 @@ def enrich_files(event_files: DataFrame, profile_lines: DataFrame, out_path: str
     from switchyard.plans.profiles import PROFILE_COLUMNS, parse_profiles
     from switchyard.sinks.tables import append_table
 
-    # parsed once, kept (memory, spilling to disk) for the job's three passes
-    parsed = parse_elements(event_files).persist()
-    people = parse_profiles(profile_lines).persist()
-    try:
-        append_table(people.where(F.col("reason").isNotNull())
-                     .select("file_name", "line_no", "repaired", "reason"), f"{quarantine_path}/profiles")
-        append_table(parsed.where(F.col("timestamp").isNull())
-                     .select("file_name", "element_no", "timestamp_text"), f"{quarantine_path}/events")
-        flat = assign_event_ids(with_flat_columns(parsed, detail_keys(parsed)))
-        flat = flat.select("event_id", *FLAT_EVENT_COLUMNS)
-        profiles = people.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
-        write_enriched(enrich(flat, profiles), out_path)
-    finally:
-        parsed.unpersist()
-        people.unpersist()
+    # parsed once, onto shared storage, for the job's three passes
+    staging = Staging(event_files.sparkSession, "enrichment")
+    parsed, people = staging.write(parse_elements(event_files)), staging.write(parse_profiles(profile_lines))
+    append_table(people.where(F.col("reason").isNotNull())
+                 .select("file_name", "line_no", "repaired", "reason"), f"{quarantine_path}/profiles")
+    append_table(parsed.where(F.col("timestamp").isNull())
+                 .select("file_name", "element_no", "timestamp_text"), f"{quarantine_path}/events")
+    flat = assign_event_ids(with_flat_columns(parsed, detail_keys(parsed)))
+    flat = flat.select("event_id", *FLAT_EVENT_COLUMNS)
+    profiles = people.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
+    write_enriched(enrich(flat, profiles), out_path)
+    staging.discard(parsed, people)
 
 
 def events_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from switchyard.functions.text import csv_fields, strip_bom
 from switchyard.operators.parallelism import spread
 from switchyard.schemas import PROFILE_HEADER, PROFILE_SCHEMA
-from switchyard.sinks.tables import ensure_table, replace_table_atomically
+from switchyard.sinks.published import published_table, replace_rows
 from switchyard.sources.tables import read_table
+from switchyard.staging import Staging
 
 PROFILE_COLUMNS = [f.name for f in PROFILE_SCHEMA.fields]
 _DATE_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -82,17 +83,16 @@ def load_profiles(spark: SparkSession, lines: DataFrame, table_path: str,
 
     from switchyard.sinks.tables import append_table
 
-    parsed = parse_profiles(lines).persist()
-    try:
-        observation = Observation("profile_load")
-        typed = (parsed.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
-                 .observe(observation, F.count(F.lit(1)).alias("typed")))
-        append_table(typed, table_path)
-        append_table(parsed.where(F.col("reason").isNotNull())
-                     .select("file_name", "line_no", "repaired", "reason"), quarantine_path)
-        return int(observation.get["typed"])
-    finally:
-        parsed.unpersist()
+    staging = Staging(spark, "profiles")
+    parsed = staging.write(parse_profiles(lines))
+    observation = Observation("profile_load")
+    typed = (parsed.where(F.col("reason").isNull()).select(*PROFILE_COLUMNS)
+             .observe(observation, F.count(F.lit(1)).alias("typed")))
+    append_table(typed, table_path)
+    append_table(parsed.where(F.col("reason").isNotNull())
+                 .select("file_name", "line_no", "repaired", "reason"), quarantine_path)
+    staging.discard(parsed)
+    return int(observation.get["typed"])
 
 
 def duplicate_users(profiles: DataFrame) -> DataFrame:
@@ -127,17 +127,15 @@ def upsert_profiles(spark: SparkSession, positioned: DataFrame, table_path: str)
     New users are inserted and listed users replaced by their latest listing;
     applying the same rows again leaves the table unchanged. The table keeps
     each user's winning (file_name, line_no) so later upserts compare by
-    position. The new version is written beside the table and swapped in by a
-    directory rename, so readers see either the old or the new table.
+    position. Readers see either the old or the new table.
     """
     schema = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("line_no", T.LongType())] + PROFILE_SCHEMA.fields)
-    ensure_table(spark, table_path, schema)
-    existing = spark.read.parquet(table_path)
+    existing = published_table(spark, table_path, schema)
     incoming = positioned.select(*schema.fieldNames())
     merged = current_profiles(existing.unionByName(incoming), keep_position=True)
-    replace_table_atomically(spark, merged, table_path)
-    return spark.read.parquet(table_path).select(*PROFILE_COLUMNS)
+    replace_rows(merged, table_path)
+    return published_table(spark, table_path, schema).select(*PROFILE_COLUMNS)
 
 
 # --- jobs over a data folder ------------------------------------------------

@@ -17,7 +17,8 @@ from switchyard.operators.ranking import rank_all, top_k_with_ties
 from switchyard.operators.sequences import neighbour_gaps, sessionize
 from switchyard.plans.traffic_reports import (WEEK_END, WEEK_START, city_legs, in_period,
                                               revenue_pivot, voice_duration_by_city)
-from switchyard.schemas import TRAFFIC_COLUMNS
+from switchyard.schemas import TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
+from switchyard.sinks.published import published_table, replace_rows
 from switchyard.sources.tables import read_table
 
 CONTACT_TYPES = ["voice", "sms"]
@@ -351,12 +352,10 @@ def distinct_rows(traffic: DataFrame) -> DataFrame:
     return traffic.select(*TRAFFIC_COLUMNS).distinct()
 
 
-def dedup_table(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Write the distinct rows of a traffic table; when target is the source
-    the table is replaced atomically."""
-    from switchyard.sinks.tables import replace_table_atomically
-    replace_table_atomically(spark, distinct_rows(spark.read.parquet(source_path)), target_path)
-    return spark.read.parquet(target_path).select(*TRAFFIC_COLUMNS)
+def dedup_table(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the rows of a published traffic table by its distinct rows, in one step."""
+    replace_rows(distinct_rows(published_table(spark, path, TRAFFIC_SCHEMA)), path)
+    return published_table(spark, path, TRAFFIC_SCHEMA)
 
 
 def partition_by_day(spark: SparkSession, traffic: DataFrame, path: str) -> DataFrame:
@@ -418,11 +417,11 @@ subscriber_city_mobility_report = _job(subscriber_city_mobility)
 
 
 def traffic_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the distinct rows of the traffic table to a new table and read it back."""
+    """Publish the traffic table, replace it by its distinct rows and read it back."""
     from switchyard.session import work_dir
-    from switchyard.sources.tables import table_path
-    return dedup_table(spark, table_path(data_dir, "sub_traffic"),
-                       f"{work_dir(spark, 'dedup')}/traffic")
+    path = f"{work_dir(spark, 'dedup')}/traffic"
+    replace_rows(_traffic(spark, data_dir), path)
+    return dedup_table(spark, path)
 
 
 def traffic_partition_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:

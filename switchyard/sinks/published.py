@@ -1,0 +1,70 @@
+"""Parquet tables whose contents change in one step.
+
+Rows are written to folders of their own beside a small file, ``CURRENT``,
+that names the folders the table consists of. Replacing that file by one
+rename publishes a change, so readers see the rows before it or after it, and
+a job that stops halfway changes nothing. A table takes one writer at a time.
+
+Folders no longer named stay for readers that still use them, and for
+rollback; the storage's retention policy removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+CURRENT = "CURRENT"
+
+
+def _path(spark: SparkSession, name: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders the table consists of; none when it doesn't exist."""
+    pointer = _path(spark, f"{path}/{CURRENT}")
+    if not pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(pointer):
+        return []
+    return [row.value for row in spark.read.text(f"{path}/{CURRENT}").collect()]
+
+
+def _publish(spark: SparkSession, path: str, folders: list[str]) -> None:
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    pointer, draft = _path(spark, f"{path}/{CURRENT}"), _path(spark, f"{path}/_{CURRENT}-{uuid.uuid4().hex}")
+    out = draft.getFileSystem(conf).create(draft)
+    out.write("\n".join(folders).encode())
+    out.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = fs.FileContext.getFileContext(draft.toUri(), conf)
+    files.rename(files.makeQualified(draft), files.makeQualified(pointer), options)
+
+
+def _write(df: DataFrame, path: str) -> str:
+    folder = f"rows-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    return folder
+
+
+def published_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table's rows; none when it doesn't exist."""
+    folders = _folders(spark, path)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))
+
+
+def replace_rows(df: DataFrame, path: str) -> None:
+    """Make ``df``'s rows the table's contents; ``df`` may read the table."""
+    _publish(df.sparkSession, path, [_write(df, path)])
+
+
+def add_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df``'s rows to the table; returns them as written."""
+    spark, folder = df.sparkSession, _write(df, path)
+    _publish(spark, path, [*_folders(spark, path), folder])
+    return spark.read.schema(df.schema).parquet(f"{path}/{folder}")

@@ -1,6 +1,7 @@
-"""Readers for delivered files in a folder: each file becomes one row.
+"""Readers for delivered files in a folder.
 
-Files are read whole (text source, ``wholetext``), so a file's lines are
+``read_lines`` splits large files. The other readers take files whole, one row
+each (text source, ``wholetext``), so a file's lines are
 always processed together, by one task and in one micro-batch of a stream.
 That keeps per-file rules (the CSV header, line numbers) exact without any
 join. The file name comes from a ``file_name=...`` folder when the landing
@@ -10,10 +11,11 @@ the file's modification time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import strip_bom, strip_trailing_cr
+from switchyard.staging import Staging
 
 #: A stream takes files of any age; by default Spark skips those a week older than the newest.
 ANY_AGE = "36500d"
@@ -65,3 +67,29 @@ def file_lines(files: DataFrame, header: str | None = None) -> DataFrame:
     kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
     return kept.withColumn("line_no", (F.col("_pos") + 1).cast("long")) \
         .select("file_name", "line_no", "line", *(["header_ok"] if header is not None else []))
+
+
+def read_lines(spark: SparkSession, folder: str, header: str | None = None) -> DataFrame:
+    """(file_name, line_no, line) of every file under ``folder``, large files in several splits.
+
+    The rows are those of ``file_lines``, ``header_ok`` included, but for a
+    byte-order mark, which is gone; no file has to fit into a row. Lines are counted per split first; a line's number
+    is its place in its split after the lines of the splits before it.
+    """
+    raw = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    in_file = Window.partitionBy("_path").orderBy("_start")
+    first_line = F.when(F.col("_start") == 0, strip_trailing_cr(strip_bom(F.col("line"))))
+    splits = (raw.groupBy("_path", "_start")
+              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"),
+                   F.min_by(first_line, "_id").alias("_header"))
+              .select("_path", "_start", "_first",
+                      F.coalesce(F.sum("_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                      .alias("_before"),
+                      F.coalesce(F.first("_header").over(in_file) == header, F.lit(False)).alias("header_ok")))
+    numbered = raw.join(Staging(spark, "splits").write(splits), ["_path", "_start"])
+    return numbered.select(
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line",
+        *(["header_ok"] if header is not None else []))

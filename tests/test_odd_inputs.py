@@ -7,11 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import csv_fields
+from switchyard.functions.text import csv_fields, strip_bom
 from switchyard.plans.cdr_load import cdr_file_resend_check_report
-from switchyard.plans.events import flatten_events
+from switchyard.plans.events import flatten_events, parse_rejects
 from switchyard.plans.traffic_analytics import cost_outlier_days
-from switchyard.sources.files import stream_files
+from switchyard.sources.files import file_lines, read_files, read_lines, stream_files
 from switchyard.streaming.traffic_stream import city_hourly, start_city_hourly
 
 
@@ -35,6 +35,37 @@ def test_any_detail_key_and_only_whole_user_ids(spark):
     assert {row.details_raw for row in rows} == {'{"it\'s":1}'}
 
 
+def test_text_elements_and_repeated_keys(spark):
+    # events made up for the test
+    good = '{"user_id": 1, "timestamp": "2023-10-16T00:00:00Z", "details": {"a": "{"}}'
+    quoted = '"{\\"timestamp\\": \\"2023-10-16T00:00:00Z\\"}"'
+    twice = '{"user_id": 2, "user_id": 3, "timestamp": "2023-10-16T00:00:00Z", "details": {"a": 1, "b": 5, "a": 2}}'
+    bodies = [f"[{good}, {quoted}, 5, null]", f"[{twice}, {good}]"]
+    files = spark.createDataFrame([(f"user_events_{i}.json", None, body) for i, body in enumerate(bodies)],
+                                  "file_name string, received_at timestamp_ntz, body string")
+    rows = sorted((row.user_id, row.details_raw) for row in flatten_events(files).collect())
+    assert rows == [(1, '{"a":"{","b":null}')] * 2 + [(3, '{"a":2,"b":5}')]
+    rejects = sorted((row.file_name, row.element_no, row.timestamp_text) for row in parse_rejects(files).collect())
+    assert rejects == [("user_events_0.json", n, None) for n in (2, 3, 4)]
+
+
+def test_lines_of_a_file_read_in_several_splits(spark, tmp_path):
+    header = "a,b"
+    (tmp_path / "long.csv").write_text("\ufeffa,b\r\n" + "".join(f"{i},{'x' * (i % 90)}\n" for i in range(5_000)))
+    (tmp_path / "other.csv").write_text("b,a\n\n1,2")
+    (tmp_path / "empty.csv").write_text("")
+    want = file_lines(read_files(spark, str(tmp_path)), header=header)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_lines(spark, str(tmp_path), header=header)
+        assert spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count() > 5
+        want = want.withColumn("line", strip_bom(F.col("line")))
+        assert sorted(lines.collect()) == sorted(want.select(lines.columns).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_resend_check(spark, data_dir):
     files: dict[str, Counter] = {}
     for table in ("cdr_lines", "cdr_resends"):

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from switchyard.operators.ranking import rank_all, top_k_with_ties
 from switchyard.operators.sequences import neighbour_gaps, running_max, sessionize
+from switchyard.plans.event_reports import location_daily_activity_report, user_sessions_report
+from switchyard.plans.traffic_analytics import data_sessions_report, subscriber_longest_silence_report
 
 
 def _values(spark, n=400, seed=7):
@@ -90,3 +94,11 @@ def test_running_max_includes_equal_times(spark):
         views = [r[1] for r in rows if r[0] == key and r[2] == 0 and r[1] <= t]
         want.append((key, t, x, max(views) if views else None))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("job", [data_sessions_report, subscriber_longest_silence_report, user_sessions_report,
+                                 location_daily_activity_report])
+def test_input_is_read_once(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    tables = re.findall(r"Relation \[([^\]]+)\]", plan)
+    assert tables and len(tables) == len({re.sub(r"#\d+L?", "", table) for table in tables})

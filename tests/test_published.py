@@ -1,0 +1,53 @@
+"""Tables that change in one step, and the jobs that rewrite them."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from switchyard.plans.cdr_load import accepted_records, classify_lines, line_outcomes, merge_new_records, reject_summary
+from switchyard.plans.traffic_analytics import dedup_table
+from switchyard.schemas import TRAFFIC_SCHEMA
+from switchyard.sinks.published import add_rows, published_table, replace_rows
+from switchyard.sources.tables import read_table
+
+
+def _rows(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def test_a_failed_replacement_changes_nothing(spark, scratch):
+    path, numbers = f"{scratch}/numbers", spark.range(5)
+    assert published_table(spark, path, numbers.schema).count() == 0
+    replace_rows(numbers, path)
+    add_rows(spark.range(5, 7), path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_rows(spark.range(9).where(F.raise_error(F.lit("stopped")).isNull()), path)
+    assert _rows(published_table(spark, path, numbers.schema)) == _rows(spark.range(7))
+    replace_rows(published_table(spark, path, numbers.schema).where("id > 4"), path)
+    assert _rows(published_table(spark, path, numbers.schema)) == _rows(spark.range(5, 7))
+
+
+def test_dedup_replaces_the_table(spark, odd_dir, scratch):
+    traffic, path = read_table(spark, odd_dir, "sub_traffic"), f"{scratch}/traffic"
+    replace_rows(traffic, path)
+    assert _rows(dedup_table(spark, path)) == Counter(set(_rows(traffic)))
+
+
+def test_merge_inserts_new_records_once(spark, data_dir, scratch):
+    lines, path = read_table(spark, data_dir, "cdr_lines"), f"{scratch}/traffic"
+    candidates = accepted_records(classify_lines(lines))
+    known = read_table(spark, data_dir, "sub_traffic").union(candidates.limit(40))
+    replace_rows(known, path)
+    held, want = _rows(known), set(_rows(candidates)) - set(_rows(known))
+    assert _rows(merge_new_records(spark, lines, path)) == Counter(want)
+    assert merge_new_records(spark, lines, path).count() == 0
+    assert _rows(published_table(spark, path, TRAFFIC_SCHEMA)) == held + Counter(want)
+
+
+def test_reject_summary_counts_every_line(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "cdr_lines")
+    want = Counter((r.file_name, r.outcome, r.reason) for r in line_outcomes(lines).collect())
+    assert {tuple(r)[:3]: r.lines for r in reject_summary(lines).collect()} == want
