@@ -66,10 +66,11 @@ def split_elements(event_files: DataFrame) -> DataFrame:
     for a body that is not a JSON array, which yields one row) and ``v``, the
     element parsed as a variant (null when it is not valid JSON).
     """
-    arr = _element_texts(F.col("body"))
     rows = spread(event_files, by=["file_name"]).select(
-        "file_name", "received_at", arr.isNotNull().alias("_is_array"),
-        F.coalesce(arr, F.array(F.lit(None).cast("string"))).alias("_elements"))
+        "file_name", "received_at", _element_texts(F.col("body")).alias("_array"))
+    rows = rows.select(
+        "file_name", "received_at", F.col("_array").isNotNull().alias("_is_array"),
+        F.coalesce("_array", F.array(F.lit(None).cast("string"))).alias("_elements"))
     rows = rows.select("file_name", "received_at", "_is_array",
                        F.posexplode("_elements").alias("_pos", "_text"))
     return rows.select(
