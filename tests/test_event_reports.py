@@ -44,6 +44,29 @@ def test_daily_active_users(spark, folder, parsed):
         assert abs(approx[day] - n) <= 0.02 * n
 
 
+def test_sessions_and_purchase_latency(spark, folder, parsed):
+    by_user = defaultdict(list)
+    for user, kind, time, details in parsed:
+        if user is not None:
+            by_user[user].append((time, kind, _d(details, "item_id")))
+    sessions, latencies = Counter(), Counter()
+    for user, rows in by_user.items():
+        rows.sort(key=lambda row: row[0])
+        open_session = None
+        for time, kind, item in rows:
+            if open_session is None or (time - open_session[1]).total_seconds() > 1800:
+                if open_session:
+                    sessions[(user, *open_session)] += 1
+                open_session = [time, time, 0, 0]
+            open_session[1:] = [time, open_session[2] + 1, open_session[3] + (kind == "purchase")]
+            if kind == "purchase":
+                views = [t for t, k, _ in rows if k == "page_view" and t <= time]
+                latencies[(user, time, item, int((time - max(views)).total_seconds()) if views else None)] += 1
+        sessions[(user, *open_session)] += 1
+    assert Counter(map(tuple, er.user_sessions_report(spark, folder).collect())) == sessions
+    assert Counter(map(tuple, er.purchase_latency_report(spark, folder).collect())) == latencies
+
+
 def test_top_items_per_currency(spark, folder, parsed):
     revenue = defaultdict(int)
     for _, kind, _, d in parsed:
