@@ -14,12 +14,14 @@ import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from switchyard.llm.bin_evolution import evolve
 from switchyard.staging import Staging
@@ -39,6 +41,22 @@ def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def _patient_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _encode(text: str, tokenizer: tiktoken.Encoding, definition: str) -> list[int]:
+    """The ids of a text. tiktoken is several times faster, but its splitting gives
+    up on about a million white-space characters in a row; ``tokenizers`` does not."""
+    try:
+        return tokenizer.encode(text, disallowed_special=())
+    except ValueError:
+        return _patient_tokenizer(definition).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text",
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(id, piece, start, length, ids_crc32): every document's tokens in pieces of at most ``capacity``.
@@ -47,18 +65,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
     tokens' names read as ordinary text, and ``END_TOKEN``. Of a document
     longer than ``capacity`` all pieces but the first are full. The checksum is
     over the ids as little-endian 32-bit integers. ``ranks_file`` lists the
-    vocabulary, a token in base64 and its rank on each line.
+    vocabulary, a token in base64 and its rank on each line; beside it
+    lies the same tokenizer as a ``.json`` file of the ``tokenizers`` library.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(
+        (Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_text("utf-8")))
     rows = docs.select(F.col(id_column), F.col(text_column).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(ranks.value)
+        ranks, definition = vocabulary.value
+        tokenizer = _tokenizer(ranks)
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END_TOKEN], "<u4")
+                ids = np.array([*_encode(text.as_py() or "", tokenizer, definition), END_TOKEN], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 found += [(row, piece, start, end - start, zlib.crc32(ids[start:end]))
                           for piece, (start, end) in enumerate(zip(cuts, cuts[1:]))]
