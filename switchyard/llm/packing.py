@@ -11,6 +11,7 @@ migrates to the next one. Only lengths and bin numbers move, never tokens.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,23 +37,22 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
+def _tokenizer(ranks: bytes, definition: str) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    special = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"]}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
 
 
 @lru_cache(maxsize=1)
 def _patient_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_str(definition)
 
 
 def _encode(text: str, tokenizer: tiktoken.Encoding, definition: str) -> list[int]:
     """The ids of a text. tiktoken is several times faster, but its splitting gives
     up on about a million white-space characters in a row; ``tokenizers`` does not."""
     try:
-        return tokenizer.encode(text, disallowed_special=())
+        return tokenizer.encode(text, allowed_special="all")
     except ValueError:
         return _patient_tokenizer(definition).encode(text, add_special_tokens=False).ids
 
@@ -61,12 +61,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(id, piece, start, length, ids_crc32): every document's tokens in pieces of at most ``capacity``.
 
-    A document's tokens are those of its text (none for a null one), special
-    tokens' names read as ordinary text, and ``END_TOKEN``. Of a document
-    longer than ``capacity`` all pieces but the first are full. The checksum is
-    over the ids as little-endian 32-bit integers. ``ranks_file`` lists the
-    vocabulary, a token in base64 and its rank on each line; beside it
-    lies the same tokenizer as a ``.json`` file of the ``tokenizers`` library.
+    A document's tokens are those of its text (none for a null one) and
+    ``END_TOKEN``; the name of a special token in a text is that token. Of a
+    document longer than ``capacity`` all pieces but the first are full. The
+    checksum is over the ids as little-endian 32-bit integers. ``ranks_file``
+    lists the vocabulary, a token in base64 and its rank on each line; beside
+    it lies the same tokenizer as a ``.json`` file of the ``tokenizers`` library.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(
         (Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_text("utf-8")))
@@ -74,7 +74,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, definition = vocabulary.value
-        tokenizer = _tokenizer(ranks)
+        tokenizer = _tokenizer(ranks, definition)
         for batch in batches:
             found: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch.column(1)):
