@@ -37,3 +37,19 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
             yield (batch.slice(start, stop - start), np.frombuffer(joined, np.uint8),
                    np.concatenate(([0], total[start:stop] - before)))
             start = stop
+
+
+def best_rows(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` rows of each ``item`` with the highest ``score``; ties by ``id``, an unknown id first."""
+    known = found.column("id").is_valid().cast(pa.int8())
+    found = found.append_column("known", known).sort_by(
+        [("item", "ascending"), ("score", "descending"), ("known", "ascending"), ("id", "ascending")]).drop("known")
+    items = found.column("item").to_numpy()
+    return found.filter(pa.array(np.arange(len(items)) - np.searchsorted(items, items) < k))
+
+
+def kth_scores(best: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items that have ``k`` rows in a result of ``best_rows``, and the last one's score."""
+    items, scores = best.column("item").to_numpy(), best.column("score").to_numpy()
+    last = np.flatnonzero(np.arange(len(items)) - np.searchsorted(items, items) == k - 1)
+    return items[last], scores[last]

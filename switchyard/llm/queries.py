@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 from switchyard.llm.exact_dedup import exact_copies
 from switchyard.llm.html_text import visible_text
 from switchyard.llm.language_id import identify_language, train_language_model
+from switchyard.llm.lexical_search import search_documents
 from switchyard.llm.line_dedup import drop_boilerplate_lines
+from switchyard.llm.merkle_manifest import merkle_manifest, row_digest
 from switchyard.llm.packing import pack, token_pieces
 from switchyard.llm.piece_encoding import encode_pieces
 from switchyard.llm.repeated_spans import remove_repeats
 from switchyard.llm.repetition_quality import repetition_measures
 from switchyard.llm.sharding import shard_documents
 from switchyard.llm.simhash_dedup import near_duplicate_groups
+from switchyard.llm.vector_search import nearest_vectors
 from switchyard.sources.tables import read_table
 
 #: Documents are held out of language training when their id's checksum leaves this remainder.
 HELD_OUT_MODULUS, HELD_OUT_REMAINDER = 4, 2
 
-
 SHARDS = 24
 
+#: Every so many vectors one is a query, and every so many documents one is altered to test the manifest.
+QUERY_STEP, ALTERED_STEP = 50, 5
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -100,3 +106,22 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Text of every document without the lines that recur on many sources."""
     cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return cleaned.select("doc_id", "n_lines_removed", "text")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, to find leaked test questions."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which some lost their capitals."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % ALTERED_STEP == 0
+    found_text = F.when(altered, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    other = ["doc_id", "source", "lang", "n_chars"]
+    return merkle_manifest(read_table(spark, data_dir, "documents"), "source", "doc_id",
+                           row_digest(*other, "text"), row_digest(*other, found_text))
