@@ -9,7 +9,7 @@ two halves, taken from a heap, and stops where a neighbour among the best is no
 longer likely. It then reads the entries of those cells and ranks them by their
 exact cosine.
 
-Where to stop is learned: in a sample of the vectors, what share of all entries
+Where to stop is learned: in a sample of the vectors, how many entries
 does a search have to read until it comes to the cells of nearly all true
 neighbours? Data with clear clusters end a search after a few cells; data
 without any make it read a good part of the table, as any index must.
@@ -37,8 +37,8 @@ SAMPLE_ROWS = 20_000
 CENTROIDS, ROWS_PER_CENTROID = 64, 30
 #: Share of true neighbours whose cells the stopping rule must reach in the sample.
 REACHED = 0.97
-#: Queries in a block, and entries compared with them at a time.
-QUERY_ROWS, ENTRY_ROWS = 8_192, 512
+#: Queries in a block, entries compared with them at a time, and queries planned at a time.
+QUERY_ROWS, ENTRY_ROWS, PLAN_ROWS = 8_192, 512, 100
 #: Single-precision cosines are compared with this much to spare.
 SLACK = 1e-5
 
@@ -81,39 +81,42 @@ def find_centroids(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarr
 
 
 class MultiIndex:
-    """Centroids of both halves, the share of the entries in each cell, and how many a search should read."""
+    """Centroids of both halves, the sample's cells, and how many entries a search should read."""
 
     def __init__(self, sample: np.ndarray, k: int):
-        self.half = sample.shape[1] // 2
+        self.k, self.half = k, sample.shape[1] // 2
         count = min(CENTROIDS, max(1, len(sample) // ROWS_PER_CENTROID))
         self.first = find_centroids(sample[:, :self.half], count)
         self.second = find_centroids(sample[:, self.half:], count)
-        cells = self.cells(sample)
-        self.weights = np.bincount(cells, minlength=len(self.first) * len(self.second)) / len(sample)
-        self.share = self._share(sample, cells, k)
+        self.sample_cells = self.cells(sample)
+        self.sizes = np.bincount(self.sample_cells, minlength=len(self.first) * len(self.second))
+        self.enough = self._enough(sample)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         first = distances(units[:, :self.half], self.first).argmin(axis=1)
         second = distances(units[:, self.half:], self.second).argmin(axis=1)
         return (first * len(self.second) + second).astype(np.int32)
 
-    def _share(self, sample: np.ndarray, cells: np.ndarray, k: int, trials: int = 1_000) -> float:
-        """The share of all entries that comes before a neighbour's cell, for nearly all neighbours."""
+    def _enough(self, sample: np.ndarray, trials: int = 1_000) -> int:
+        """How many sampled entries come before a neighbour's cell, for nearly all neighbours."""
         queries = sample[:trials]
         cosines = queries @ sample.T
         cosines[np.arange(len(queries)), np.arange(len(queries))] = -2
-        near = np.argsort(-cosines, axis=1)[:, :min(k, len(sample) - 1)]
+        near = np.argsort(-cosines, axis=1)[:, :min(self.k, len(sample) - 1)]
         if not near.size:
-            return 0.0
+            return 0
         walked = (distances(queries[:, :self.half], self.first)[:, :, None]
                   + distances(queries[:, self.half:], self.second)[:, None, :]).reshape(len(queries), -1)
         order = np.argsort(walked, axis=1)
-        before = np.zeros(order.shape)
-        np.put_along_axis(before, order[:, 1:], np.cumsum(self.weights[order], axis=1)[:, :-1], axis=1)
-        return float(np.quantile(np.take_along_axis(before, cells[near], axis=1), REACHED))
+        before = np.zeros(order.shape, np.int64)
+        np.put_along_axis(before, order[:, 1:], np.cumsum(self.sizes[order], axis=1)[:, :-1], axis=1)
+        return int(np.quantile(np.take_along_axis(before, self.sample_cells[near], axis=1), REACHED))
 
     def walk(self, unit: np.ndarray) -> Iterator[int]:
-        """Cells in order of their centroids' summed distance to the query, until their entries make up ``share``."""
+        """Cells in order of their centroids' summed distance to the query, until they hold enough entries.
+
+        Those are more than ``k`` in any case, as one may be the query itself.
+        """
         to_first = distances(unit[None, :self.half], self.first)[0].tolist()
         to_second = distances(unit[None, self.half:], self.second)[0]
         order = np.argsort(to_second).tolist()
@@ -122,30 +125,29 @@ class MultiIndex:
         def row(first: int) -> Iterator[tuple[float, int]]:
             return ((to_first[first] + to_second[second], first * len(order) + second) for second in order)
 
-        read, weights = 0.0, self.weights.tolist()
+        read, sizes = 0, self.sizes.tolist()
         for _, cell in heapq.merge(*map(row, range(len(to_first)))):
-            if read > self.share:
+            if read > max(self.enough, self.k):
                 return
             yield cell
-            read += weights[cell]
+            read += sizes[cell]
 
 
 def _plan_searches(queries: DataFrame, index: MultiIndex, sample_ids: np.ndarray, sample: np.ndarray,
-                   k: int, dimensions: int) -> DataFrame:
-    """Add to each query the least cosine of its ``k`` best (``floor``) and its ``cells``, a bit for each."""
-    width = len(index.first) * len(index.second)
-
+                   dimensions: int) -> DataFrame:
+    """Add to each query its ``cells``, a bit for each, and the cosine that its ``k`` best there reach at least (``floor``)."""
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, PLAN_ROWS):
             _, _, units = matrix(batch.column("vector"), dimensions)
+            cells = np.zeros((len(units), len(index.sizes)), bool)
+            for row, unit in zip(cells, units):
+                row[list(index.walk(unit))] = True
             cosines = units @ sample.T
-            cosines[np.array(batch.column("id").to_pylist(), object)[:, None] == sample_ids] = -2
-            floors = np.partition(cosines, -k, axis=1)[:, -k] if len(sample) >= k else np.full(len(units), -2.0)
-            packed = []
-            for unit in units:
-                bits = np.zeros(width, bool)
-                bits[list(index.walk(unit))] = True
-                packed.append(np.packbits(bits, bitorder="little").tobytes())
+            own = np.array(batch.column("id").to_pylist(), object)[:, None] == sample_ids
+            cosines[own | ~cells[:, index.sample_cells]] = -2
+            floors = np.partition(cosines, -index.k, axis=1)[:, -index.k] if len(sample) >= index.k \
+                else np.full(len(units), -2.0)
+            packed = [row.tobytes() for row in np.packbits(cells, axis=1, bitorder="little")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(floors, pa.float64()), pa.array(packed, pa.binary())],
                 [*batch.schema.names, "floor", "cells"])
@@ -226,7 +228,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, k: int = 5, id_column: st
     entries = staging.write(vectors.select("id", "vector").mapInArrow(assign, f"cell int, id {id_type}, vector {vector_type}")
                             .repartitionByRange("cell", "id").sortWithinPartitions("cell", "id"))
     queries = vectors.where("asks").select(F.monotonically_increasing_id().alias("item"), "id", "vector")
-    queries = staging.write(_plan_searches(queries, index, sample_ids, sample, k, dimensions))
+    queries = staging.write(_plan_searches(queries, index, sample_ids, sample, dimensions))
 
     blocks = queries.count() // QUERY_ROWS + 1
     found = spark.createDataFrame([], f"item long, id {id_type}, score double")

@@ -103,6 +103,7 @@ def test_vector_search_finds_the_nearest(spark, monkeypatch):
     assert len(hits) >= 0.9 * len(want)
     scores = {(query, found): score for query, _, found, score in got}
     assert all(abs(scores[query, found] - score) < 1e-9 for query, _, found, score in want if (query, found) in scores)
+    assert Counter(row[0] for row in got) == dict.fromkeys(range(0, 4_000, 50), 5)
     copies = [row for row in got if row[0] == 1_500]
     assert sorted(row[2] for row in copies) == [1_000, 1_001, 1_002, 1_003, 1_004]
 
