@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from switchyard.functions.text import (BOM, ascii_digits, csv_fields, is_decimal_text,
                                        is_digits, is_integer_text, strip_bom,
                                        strip_trailing_cr)
 from switchyard.functions.timestamps import date_from_name, parse_space_timestamp
 from switchyard.operators.parallelism import spread
-from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
+from switchyard.schemas import CDR_HEADER, LINES_SCHEMA, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
+from switchyard.session import work_dir
 from switchyard.sinks.published import add_rows, published_table
 from switchyard.sinks.tables import append_table, ensure_table
 from switchyard.sources.tables import read_table
@@ -70,6 +72,13 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
+def headed_files(lines: DataFrame) -> DataFrame:
+    """(file_name, header_ok): the files whose first line is the standard header, written down."""
+    headed = (frame_lines(lines.where(F.col("line_no") == 1)).where(F.col("text") == CDR_HEADER)
+              .select("file_name", F.lit(True).alias("header_ok")).distinct())
+    return Staging(lines.sparkSession, "headers").write(headed)
+
+
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(_INF))
 
@@ -91,9 +100,7 @@ def classify_lines(lines: DataFrame, allow_missing_callee: bool = False) -> Data
     framed = frame_lines(spread(lines, by=["file_name", "line_no"]))
     body = framed.where((F.col("line_no") > 1) & (F.col("text") != ""))
     if "header_ok" not in lines.columns:
-        headed = (frame_lines(lines.where(F.col("line_no") == 1)).where(F.col("text") == CDR_HEADER)
-                  .select("file_name", F.lit(True).alias("header_ok")).distinct())
-        body = body.join(Staging(lines.sparkSession, "headers").write(headed), "file_name", "left")
+        body = body.join(headed_files(lines), "file_name", "left")
 
     ok, fields = csv_fields(F.col("text"), 10)
     body = body.select("file_name", "line_no", "line", "header_ok",
@@ -193,24 +200,49 @@ def late_records(lines: DataFrame) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str,
-                 quarantine_path: str, allow_missing_callee: bool = False) -> int:
-    """Load raw CSV lines into the traffic table; returns the accepted count.
+                 quarantine_path: str, allow_missing_callee: bool = False,
+                 with_line_no: bool = False) -> dict[str, int]:
+    """Load raw CSV lines into the traffic table; returns the number of lines by outcome.
 
     Creates the table when absent, appends the accepted rows (no
     deduplication: the table has no key, so loading a file twice appends its
     rows twice) and appends dropped and quarantined lines, with file, line
-    number and reason, to the quarantine table. The classified lines are
-    staged on shared storage, so the two writes share one pass over the input.
+    number and reason, to the quarantine table. ``with_line_no`` gives the
+    table a first column ``line_no`` that leads back to the file. The
+    classified lines are staged on shared storage, so both writes and the
+    counts share one pass over the input, and a repeated task counts once.
     """
-    ensure_table(spark, table_path, TRAFFIC_SCHEMA)
+    origin = LINES_SCHEMA["line_no"]
+    schema = T.StructType([*([T.StructField(origin.name, origin.dataType)] if with_line_no else []), *TRAFFIC_SCHEMA])
+    ensure_table(spark, table_path, schema)
     staging = Staging(spark, "classified")
     classified = staging.write(classify_lines(lines, allow_missing_callee))
-    observation = Observation("traffic_load")
-    accepted = accepted_records(classified).observe(observation, F.count(F.lit(1)).alias("accepted"))
-    append_table(accepted, table_path)
+    counts = {outcome: 0 for outcome in (ACCEPTED, DROPPED, QUARANTINED)}
+    counts |= {row["outcome"]: row["count"] for row in classified.groupBy("outcome").count().collect()}
+    append_table(classified.where(F.col("outcome") == ACCEPTED).select(schema.fieldNames()), table_path)
     append_table(rejected_lines(classified), quarantine_path)
     staging.discard(classified)
-    return int(observation.get["accepted"])
+    logger.info("lines loaded: %s", counts)
+    return counts
+
+
+def load_with_report(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load raw CSV lines and return one row that reconciles the load with the table.
+
+    ``lines``, ``accepted``, ``dropped`` and ``quarantined`` count the input;
+    ``rows_before`` and ``rows_after`` count the rows stored in the table. The
+    load fails if the table did not grow by the accepted lines, as when another
+    writer came between or a file was lost.
+    """
+    ensure_table(spark, table_path, TRAFFIC_SCHEMA)
+    before = spark.read.parquet(table_path).count()
+    counts = ingest_lines(spark, lines, table_path, quarantine_path)
+    after = spark.read.parquet(table_path).count()
+    if after != before + counts[ACCEPTED]:
+        raise RuntimeError(f"{table_path} went from {before} to {after} rows, but {counts[ACCEPTED]} lines were accepted")
+    row = (sum(counts.values()), counts[ACCEPTED], counts[DROPPED], counts[QUARANTINED], before, after)
+    return spark.createDataFrame([row], "lines long, accepted long, dropped long, quarantined long, "
+                                        "rows_before long, rows_after long")
 
 
 # --- jobs over a data folder ------------------------------------------------
@@ -232,12 +264,10 @@ def late_cdr_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, allow_missing_callee: bool) -> DataFrame:
-    from switchyard.session import work_dir
     root = work_dir(spark, "traffic-load")
     table, quarantine = f"{root}/traffic", f"{root}/quarantine"
-    accepted = ingest_lines(spark, read_table(spark, data_dir, "cdr_lines"), table, quarantine,
-                            allow_missing_callee=allow_missing_callee)
-    logger.info("accepted records: %s", accepted)
+    ingest_lines(spark, read_table(spark, data_dir, "cdr_lines"), table, quarantine,
+                 allow_missing_callee=allow_missing_callee)
     return spark.read.parquet(table)
 
 

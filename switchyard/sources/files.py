@@ -73,12 +73,15 @@ def read_lines(spark: SparkSession, folder: str, header: str | None = None) -> D
     """(file_name, line_no, line) of every file under ``folder``, large files in several splits.
 
     The rows are those of ``file_lines``, ``header_ok`` included, but for a
-    byte-order mark, which is gone; no file has to fit into a row. Lines are counted per split first; a line's number
-    is its place in its split after the lines of the splits before it.
+    byte-order mark, which is gone; no file has to fit into a row. A line's
+    number is its place in its split after the lines of the splits before it.
+    The lines are staged before they are counted: Spark may cut a file anew each
+    time it is read, for instance when executors have come or gone.
     """
-    raw = spark.read.option("lineSep", "\n").text(folder).select(
+    staging = Staging(spark, "lines")
+    raw = staging.write(spark.read.option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     in_file = Window.partitionBy("_path").orderBy("_start")
     first_line = F.when(F.col("_start") == 0, strip_trailing_cr(strip_bom(F.col("line"))))
     splits = (raw.groupBy("_path", "_start")
@@ -88,7 +91,7 @@ def read_lines(spark: SparkSession, folder: str, header: str | None = None) -> D
                       F.coalesce(F.sum("_lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
                       .alias("_before"),
                       F.coalesce(F.first("_header").over(in_file) == header, F.lit(False)).alias("header_ok")))
-    numbered = raw.join(Staging(spark, "splits").write(splits), ["_path", "_start"])
+    numbered = raw.join(staging.write(splits), ["_path", "_start"])
     return numbered.select(
         F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
         (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line",

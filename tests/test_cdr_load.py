@@ -145,10 +145,10 @@ def test_header_check(spark):
 def test_ingest_appends_and_quarantines(spark, data_dir, scratch):
     lines = read_table(spark, data_dir, "cdr_lines")
     table, quarantine = f"{scratch}/traffic", f"{scratch}/quarantine"
-    first = cl.ingest_lines(spark, lines, table, quarantine)
+    first = cl.ingest_lines(spark, lines, table, quarantine)["accepted"]
     outcomes = cl.line_outcomes(lines)
     assert first == outcomes.where(F.col("outcome") == "accepted").count()
-    second = cl.ingest_lines(spark, lines, table, quarantine)
+    second = cl.ingest_lines(spark, lines, table, quarantine)["accepted"]
     loaded = spark.read.parquet(table)
     assert loaded.columns == TRAFFIC_COLUMNS
     assert loaded.count() == first + second == 2 * first
@@ -174,6 +174,6 @@ def test_late_records_count_accepted_lines(spark, data_dir):
 
 def test_header_only_file_loads_nothing(spark, scratch):
     df = spark.createDataFrame([("h.csv", 1, CDR_HEADER)], "file_name string, line_no long, line string")
-    n = cl.ingest_lines(spark, df, f"{scratch}/traffic", f"{scratch}/quarantine")
+    n = cl.ingest_lines(spark, df, f"{scratch}/traffic", f"{scratch}/quarantine")["accepted"]
     table = spark.read.parquet(f"{scratch}/traffic")
     assert n == 0 and table.count() == 0 and table.columns == TRAFFIC_COLUMNS
