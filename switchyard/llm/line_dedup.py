@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from switchyard.staging import Staging
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Lines on at least so many sites are boilerplate.
 SITES = 10
 #: Binary logarithm of the sketches' size; their error is about 1.04 / sqrt(size).
@@ -31,7 +32,7 @@ def _lines(text: Column) -> Column:
 def _line_rows(docs: DataFrame, keep: list[str]) -> DataFrame:
     """(keep..., place, line): hashes of the lines that are not blank, without the white space around them."""
     hashed = F.transform(_lines(F.col("_text")), lambda line: F.when(
-        line.rlike(r"\S"), F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))))
+        F.btrim(line, F.lit(WHITE_SPACE)) != "", F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))))
     return docs.select(*keep, F.posexplode(hashed).alias("place", "line")).where("line is not null")
 
 
@@ -54,7 +55,8 @@ def drop_boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     Lines are compared without the white space around them; blank lines stay.
     Rows without a site add nothing to a line's spread, but lose boilerplate
     like others. A null text stays null. Rows are never dropped, null ids and
-    repeated rows included; other columns are passed through.
+    repeated rows included; other columns are passed through, but for one already named
+    ``n_lines_removed``, which is replaced.
     """
     staging = Staging(docs.sparkSession, "lines")
     named = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_hash"),
@@ -63,9 +65,9 @@ def drop_boilerplate_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     marked = staging.write(_line_rows(named, ["_id", "_hash"]).join(boilerplate, "line", "left_semi")
                            .groupBy("_id", "_hash").agg(F.collect_set("place").alias("_places")))
     same = docs[id_column].eqNullSafe(marked["_id"]) & (F.xxhash64(docs[text_column]) == marked["_hash"])
-    stays = F.filter(_lines(F.col(text_column)), lambda line, place: ~F.array_contains("_places", place))
-    return (docs.join(marked, same, "left")
-            .withColumn("n_lines_removed", F.greatest(F.coalesce(F.size("_places"), F.lit(0)), F.lit(0)).cast("long"))
-            .withColumn(text_column, F.when(F.col("_places").isNull(), F.col(text_column))
-                        .otherwise(F.array_join(stays, "\n")))
-            .drop("_id", "_hash", "_places"))
+    places = marked["_places"]
+    stays = F.filter(_lines(docs[text_column]), lambda line, place: ~F.array_contains(places, place))
+    text = F.when(places.isNull(), docs[text_column]).otherwise(F.array_join(stays, "\n")).alias(text_column)
+    removed = F.greatest(F.coalesce(F.size(places), F.lit(0)), F.lit(0)).cast("long").alias("n_lines_removed")
+    kept = [text if name == text_column else docs[name] for name in docs.columns if name != "n_lines_removed"]
+    return docs.join(marked, same, "left").select(*kept, removed)

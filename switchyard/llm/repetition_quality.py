@@ -8,7 +8,9 @@ good prose than short ones, so their limits are lower.
 
 The work is a single map over the documents. Words, lines and n-grams are
 hashed with rolling polynomial hashes over whole Arrow batches in numpy;
-nothing is shuffled.
+nothing is shuffled. Such hashes can be equal for some long texts of a regular
+build, so lines with equal hashes and very long words are told apart by their
+bytes.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BASE_WINDOW = 5
 
 SYMBOLS = b"#*$%&|<>"
 BLOCK_BYTES = 2 << 20
+#: Words of at least so many bytes are compared in full.
+LONG_WORD = 256
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -61,6 +65,15 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, earlier
 
 
+def _by_content(keys: np.ndarray, which: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``keys`` with those of the spans ``which`` replaced by ones that only equal bytes share."""
+    first: dict[bytes, int] = {}
+    view, keys = memoryview(data), keys.copy()
+    keys[which] = mix(np.array([first.setdefault(bytes(view[start:end]), number) for number, start, end in zip(
+        which.tolist(), starts[which].tolist(), ends[which].tolist())], np.uint64))
+    return keys
+
+
 def _covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
     """Words inside at least one of the windows that begin at ``starts``."""
     edges = np.zeros(n_words + 1, np.int64)
@@ -104,15 +117,18 @@ def measure(data: np.ndarray, offsets: np.ndarray, ngram_limits: Mapping[int, fl
     full = line_chars > 0
     line_starts, line_ends, doc_of_line, line_chars = (
         x[full] for x in (line_starts, line_ends, doc_of_line, line_chars))
-    _, seen = _repeats(hashes.spans(line_starts, line_ends) ^ salt[doc_of_line])
+    keys = hashes.spans(line_starts, line_ends)
+    repeated, _ = _repeats(keys ^ salt[doc_of_line])
+    keys = _by_content(keys, np.flatnonzero(repeated), data, line_starts, line_ends)
+    _, seen = _repeats(keys ^ salt[doc_of_line])
     out["n_dup_lines"] = np.bincount(doc_of_line[seen], minlength=n_docs)
     repeated_line_chars = np.bincount(doc_of_line[seen], line_chars[seen], minlength=n_docs)
 
     # n-grams of growing length; one can only repeat where the shorter one did
     n_words = len(starts)
     weights = per_doc(chars, starts, ends)
-    grams = hashes.spans(starts, ends)
-    words = grams
+    words = _by_content(hashes.spans(starts, ends), np.flatnonzero(ends - starts >= LONG_WORD), data, starts, ends)
+    grams = words
     alive = np.arange(n_words)
     worst = np.zeros(n_docs)
     over = np.zeros(n_docs, bool)

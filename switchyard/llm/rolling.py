@@ -5,8 +5,9 @@ time, which is what repeated-text detection needs: hashes of every window,
 of whole words and lines, or of two spans being compared for a common prefix.
 
 Hashes are polynomials modulo 2**64 over a pseudo-random code per byte value.
-Equal spans always have equal hashes; unequal spans collide with a chance of
-about 2**-64 each pair, and callers that delete text compare the bytes too.
+Equal spans always have equal hashes. Unequal spans hardly ever do, except for
+some of a regular build and 1,024 bytes or more, such as a Thue-Morse sequence and its
+opposite; where that matters, callers compare the bytes too.
 """
 
 from __future__ import annotations
