@@ -16,6 +16,10 @@ ASCII_EQUIVALENTS = "01234567890123456789"
 
 BOM = "﻿"
 
+# Every character that Unicode counts as white space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
 
 def ascii_digits(col: Column) -> Column:
     """Replace Persian and Arabic-Indic digits by ASCII digits."""
@@ -42,6 +46,11 @@ def strip_bom(col: Column) -> Column:
     return F.regexp_replace(col, "\\A" + BOM, "")
 
 
+def trim_white_space(col: Column) -> Column:
+    """Remove white space of any script from both ends, in time that grows with the text's length only."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
+
+
 def strip_trailing_cr(col: Column) -> Column:
     """Remove the carriage return a CRLF line ending leaves behind."""
     return F.regexp_replace(col, "\r\\z", "")

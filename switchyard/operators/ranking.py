@@ -10,12 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from switchyard.session import checkpoint_root
 from switchyard.staging import Staging
@@ -54,8 +50,8 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     A window without a partition would pull every row into one task. Instead
     the distinct values are counted, range-partitioned in descending order and
     checkpointed (so both passes below see the same split), the per-partition
-    totals (one row per partition) give each partition its offset, and each
-    partition ranks its own values. The value-to-rank table is then joined
+    totals (one row per partition) give each partition its offset, and a window
+    ranks the values of each partition. The value-to-rank table is then joined
     back; the rows are staged for that, so whatever made them runs once. Adaptive execution broadcasts it when it is measured small and
     splits skewed join partitions when one value is very common.
     """
@@ -63,48 +59,20 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     checkpoint_root(spark)
     df = Staging(spark, "ranked").write(df)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value_type = df.schema[value].dataType
     counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
                 .repartitionByRange(n_parts, _order(value))
                 .withColumn("_part", F.spark_partition_id()))
     counts = counts.checkpoint(eager=True)
-    stats = (counts.groupBy("_part")
-                   .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("values"))
-                   .collect())
-    offsets: dict[int, tuple[int, int]] = {}
-    rows_before = values_before = 0
-    for row in sorted(stats, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = (rows_before, values_before)
-        rows_before += row["rows"]
-        values_before += row["values"]
-
-    out_schema = T.StructType([
-        T.StructField(value, value_type),
-        T.StructField(rank_col, T.LongType()),
-        T.StructField("_dense", T.LongType()),
-    ])
-
-    def rank_partition(batches):
-        batch_list = list(batches)
-        if not batch_list:
-            return
-        table = pa.Table.from_batches(batch_list)
-        if table.num_rows == 0:
-            return
-        part = table.column("_part")[0].as_py()
-        rows_off, values_off = offsets.get(part, (0, 0))
-        order = pc.sort_indices(table, sort_keys=[(value, "descending")],
-                                null_placement="at_start")
-        table = table.take(order)
-        rows = table.column("_rows").to_numpy()
-        before = np.cumsum(rows) - rows
-        yield pa.RecordBatch.from_arrays(
-            [table.column(value).combine_chunks(),
-             pa.array(1 + rows_off + before, pa.int64()),
-             pa.array(1 + values_off + np.arange(table.num_rows), pa.int64())],
-            names=[value, rank_col, "_dense"])
-
-    value_ranks = counts.select(value, "_rows", "_part").mapInArrow(rank_partition, out_schema)
+    # one row per partition: how many rows and values come before it
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("_part").agg(F.sum("_rows").alias("_n"), F.count(F.lit(1)).alias("_v"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
+                       F.coalesce(F.sum("_v").over(before), F.lit(0)).alias("_values_before")))
+    within = Window.partitionBy("_part").orderBy(_order(value))
+    earlier = F.coalesce(F.sum("_rows").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    value_ranks = counts.join(offsets, "_part").select(
+        value, (1 + F.col("_rows_before") + earlier).alias(rank_col),
+        (F.col("_values_before") + F.row_number().over(within)).alias("_dense"))
     joined = df.join(value_ranks, df[value].eqNullSafe(value_ranks[value]), "inner") \
                .drop(value_ranks[value])
     if dense_rank_col:

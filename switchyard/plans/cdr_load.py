@@ -27,7 +27,7 @@ from switchyard.functions.timestamps import date_from_name, parse_space_timestam
 from switchyard.operators.parallelism import spread
 from switchyard.schemas import CDR_HEADER, LINES_SCHEMA, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 from switchyard.session import work_dir
-from switchyard.sinks.published import add_rows, published_table
+from switchyard.sinks.catalog import add_rows
 from switchyard.sinks.tables import append_table, ensure_table
 from switchyard.sources.tables import read_table
 from switchyard.staging import Staging
@@ -294,15 +294,16 @@ def new_records(candidates: DataFrame, table: DataFrame) -> DataFrame:
     return candidates.select(*TRAFFIC_COLUMNS).subtract(held.select(*TRAFFIC_COLUMNS))
 
 
-def merge_new_records(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Insert the accepted records of ``lines`` that a published table lacks;
+def merge_new_records(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Insert the accepted records of ``lines`` that a catalog table lacks;
     returns the inserted rows.
 
-    The rows become visible together. Running the merge again inserts nothing.
+    Running the merge again inserts nothing, or after a run that was stopped,
+    what is still missing.
     """
     staging = Staging(spark, "merge")
     candidates = staging.write(accepted_records(classify_lines(lines)))
-    inserted = add_rows(new_records(candidates, published_table(spark, table_path, TRAFFIC_SCHEMA)), table_path)
+    inserted = add_rows(new_records(candidates, spark.table(table)), table)
     staging.discard(candidates)
     return inserted
 
@@ -322,13 +323,16 @@ def compare_resends(lines: DataFrame) -> DataFrame:
     Lines compare exactly, but for carriage returns at their end; headers and
     empty lines don't count, nor does the order. Each distinct line is first
     counted per delivery, so no file is ever gathered in one place. Resends
-    without a first delivery are left out.
+    without a first delivery are left out. A resend that was itself sent again
+    is compared twice, once with each of the two.
     """
-    text = F.regexp_replace("line", "\r+\\z", "")
-    is_resend = F.col("file_name").endswith("_resend.csv")
-    original = F.when(is_resend, F.regexp_replace("file_name", r"_resend\.csv\z", ".csv")).otherwise(F.col("file_name"))
-    rows = lines.select(original.alias("original_file"), is_resend.alias("again"), text.alias("text"),
-                        ((F.col("line_no") > 1) & (text != "")).alias("is_data"))
+    text = F.rtrim("line", F.lit("\r"))
+    name = F.col("file_name")
+    as_original = F.struct(name.alias("original_file"), F.lit(False).alias("again"))
+    as_resend = F.struct(F.regexp_replace(name, r"_resend\.csv\z", ".csv").alias("original_file"), F.lit(True).alias("again"))
+    roles = F.when(name.endswith("_resend.csv"), F.array(as_original, as_resend)).otherwise(F.array(as_original))
+    rows = lines.select(F.explode(roles).alias("_role"), text.alias("text"), F.col("line_no")).select(
+        "_role.*", "text", ((F.col("line_no") > 1) & (F.col("text") != "")).alias("is_data"))
     deliveries = (rows.groupBy("original_file").agg(F.bool_or("again").alias("resent"), F.bool_or(~F.col("again")).alias("sent"))
                   .where("resent and sent").select("original_file"))
     first, second = F.count_if(~F.col("again")), F.count_if(F.col("again"))

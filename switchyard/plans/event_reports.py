@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import trim_white_space
 from switchyard.functions.timestamps import truncate_to_hour
 from switchyard.operators.ranking import top_k_with_ties
 from switchyard.operators.sequences import running_max, sessionize
@@ -34,10 +35,6 @@ def _users(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull())
 
 
-def _unicode_trim(col: Column) -> Column:
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-
-
 # --- counts and active users ----------------------------------------------------
 
 def daily_type_counts(events: DataFrame) -> DataFrame:
@@ -173,7 +170,7 @@ def button_click_through(events: DataFrame) -> DataFrame:
 def search_terms_top(events: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent search terms, case and white space normalised."""
     raw = detail_value("filter_param")
-    term = F.lower(_unicode_trim(F.regexp_replace(raw, r"(?U)\s+", " ")))
+    term = F.lower(trim_white_space(F.regexp_replace(raw, r"(?U)\s+", " ")))
     terms = (events.where(_is("search")).select(term.alias("term"))
              .where(F.col("term").isNotNull() & (F.col("term") != "")))
     totals = terms.groupBy("term").agg(_rows().alias("searches"))
@@ -203,7 +200,7 @@ def detail_key_inventory(parsed: DataFrame) -> DataFrame:
 
 def event_type_variants(parsed: DataFrame) -> DataFrame:
     typed = parsed.where(F.col("event_type_is_text") & F.col("event_type").isNotNull())
-    return (typed.groupBy(F.lower(_unicode_trim(F.col("event_type"))).alias("type_key"))
+    return (typed.groupBy(F.lower(trim_white_space(F.col("event_type"))).alias("type_key"))
             .agg(F.count_distinct("event_type").alias("variants"), _rows().alias("events")))
 
 

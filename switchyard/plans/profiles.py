@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from switchyard.functions.text import csv_fields, strip_bom
 from switchyard.operators.parallelism import spread
 from switchyard.schemas import PROFILE_HEADER, PROFILE_SCHEMA
-from switchyard.sinks.published import published_table, replace_rows
+from switchyard.session import table_name, work_dir
+from switchyard.sinks.catalog import catalog_table, replace_rows
 from switchyard.sources.tables import read_table
 from switchyard.staging import Staging
 
@@ -121,8 +122,8 @@ def current_profiles(positioned: DataFrame, keep_position: bool = False) -> Data
     return current.select(*cols)
 
 
-def upsert_profiles(spark: SparkSession, positioned: DataFrame, table_path: str) -> DataFrame:
-    """Upsert profile rows into a profile table keyed by ``user_id``.
+def upsert_profiles(spark: SparkSession, positioned: DataFrame, table: str, storage: str) -> DataFrame:
+    """Upsert profile rows into a catalog table keyed by ``user_id``, whose rows are kept under ``storage``.
 
     New users are inserted and listed users replaced by their latest listing;
     applying the same rows again leaves the table unchanged. The table keeps
@@ -131,11 +132,11 @@ def upsert_profiles(spark: SparkSession, positioned: DataFrame, table_path: str)
     """
     schema = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("line_no", T.LongType())] + PROFILE_SCHEMA.fields)
-    existing = published_table(spark, table_path, schema)
+    existing = catalog_table(spark, table, schema)
     incoming = positioned.select(*schema.fieldNames())
     merged = current_profiles(existing.unionByName(incoming), keep_position=True)
-    replace_rows(merged, table_path)
-    return published_table(spark, table_path, schema).select(*PROFILE_COLUMNS)
+    replace_rows(merged, table, storage)
+    return spark.table(table).select(*PROFILE_COLUMNS)
 
 
 # --- jobs over a data folder ------------------------------------------------
@@ -158,6 +159,6 @@ def profile_duplicate_users_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def profile_current_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all profile files into a new keyed profile table and read it back."""
-    from switchyard.session import work_dir
     positioned = typed_profiles(read_table(spark, data_dir, "profile_lines"), keep_position=True)
-    return upsert_profiles(spark, positioned, f"{work_dir(spark, 'profiles')}/current")
+    storage = work_dir(spark, "profiles")
+    return upsert_profiles(spark, positioned, table_name(storage), storage)

@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import trim_white_space
 from switchyard.functions.timestamps import truncate_to_hour
 from switchyard.operators.ranking import rank_all, top_k_with_ties
 from switchyard.operators.sequences import neighbour_gaps, sessionize
 from switchyard.plans.traffic_reports import (WEEK_END, WEEK_START, city_legs, in_period,
                                               revenue_pivot, voice_duration_by_city)
-from switchyard.schemas import TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
-from switchyard.sinks.published import published_table, replace_rows
+from switchyard.schemas import TRAFFIC_COLUMNS
+from switchyard.session import table_name, work_dir
+from switchyard.sinks.catalog import replace_rows
 from switchyard.sources.tables import read_table
 
 CONTACT_TYPES = ["voice", "sms"]
@@ -238,14 +240,10 @@ def roaming_daily_volume(traffic: DataFrame) -> DataFrame:
         F.count_distinct("caller_msisdn").alias("roamers"))
 
 
-def _unicode_trim(col: Column) -> Column:
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-
-
 def city_name_variants(traffic: DataFrame) -> DataFrame:
     """Spellings of one city that differ only in case or surrounding space."""
     names = city_legs(traffic, "cost").where(F.col("city").isNotNull())
-    return (names.groupBy(F.lower(_unicode_trim(F.col("city"))).alias("city_key"))
+    return (names.groupBy(F.lower(trim_white_space(F.col("city"))).alias("city_key"))
             .agg(F.count_distinct("city").alias("variants"), _rows().alias("occurrences")))
 
 
@@ -254,7 +252,7 @@ def subscriber_city_mobility(traffic: DataFrame) -> DataFrame:
     white-space normalisation, and records. Many cities in one day points to
     a cloned SIM or a misrouted switch feed."""
     timed = _timed(traffic).where(F.col("caller_city").isNotNull())
-    city_key = F.lower(_unicode_trim(F.col("caller_city")))
+    city_key = F.lower(trim_white_space(F.col("caller_city")))
     return timed.groupBy("caller_msisdn", "day").agg(
         F.count_distinct(city_key).alias("cities"), _rows().alias("records"))
 
@@ -352,10 +350,10 @@ def distinct_rows(traffic: DataFrame) -> DataFrame:
     return traffic.select(*TRAFFIC_COLUMNS).distinct()
 
 
-def dedup_table(spark: SparkSession, path: str) -> DataFrame:
-    """Replace the rows of a published traffic table by its distinct rows, in one step."""
-    replace_rows(distinct_rows(published_table(spark, path, TRAFFIC_SCHEMA)), path)
-    return published_table(spark, path, TRAFFIC_SCHEMA)
+def dedup_table(spark: SparkSession, table: str, storage: str) -> DataFrame:
+    """Replace the rows of a traffic table in the catalog by its distinct rows, in one step."""
+    replace_rows(distinct_rows(spark.table(table)), table, storage)
+    return spark.table(table)
 
 
 def partition_by_day(spark: SparkSession, traffic: DataFrame, path: str) -> DataFrame:
@@ -417,16 +415,15 @@ subscriber_city_mobility_report = _job(subscriber_city_mobility)
 
 
 def traffic_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the traffic table, replace it by its distinct rows and read it back."""
-    from switchyard.session import work_dir
-    path = f"{work_dir(spark, 'dedup')}/traffic"
-    replace_rows(_traffic(spark, data_dir), path)
-    return dedup_table(spark, path)
+    """Put the traffic table into the catalog, replace it by its distinct rows and read it back."""
+    storage = work_dir(spark, "dedup")
+    table = table_name(storage)
+    replace_rows(_traffic(spark, data_dir), table, storage)
+    return dedup_table(spark, table, storage)
 
 
 def traffic_partition_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the traffic table partitioned by day to a new folder and read it back."""
-    from switchyard.session import work_dir
     return partition_by_day(spark, _traffic(spark, data_dir),
                             f"{work_dir(spark, 'by-day')}/traffic")
 

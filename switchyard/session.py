@@ -61,3 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job run under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_name(folder: str) -> str:
+    """A catalog name for a table of its own, after the work folder that holds it."""
+    return folder.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")

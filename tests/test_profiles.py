@@ -9,6 +9,7 @@ import re
 import pytest
 
 from switchyard.plans import profiles as pr
+from switchyard.session import table_name
 from switchyard.sources.tables import read_table
 
 
@@ -76,9 +77,9 @@ def test_duplicates_and_current(lines, spark, scratch):
     assert got == want
 
     positioned = pr.typed_profiles(lines, keep_position=True)
-    table = f"{scratch}/profiles"
-    first = {tuple(r) for r in pr.upsert_profiles(spark, positioned, table).collect()}
-    again = {tuple(r) for r in pr.upsert_profiles(spark, positioned, table).collect()}
+    table = table_name(scratch)
+    first = {tuple(r) for r in pr.upsert_profiles(spark, positioned, table, scratch).collect()}
+    again = {tuple(r) for r in pr.upsert_profiles(spark, positioned, table, scratch).collect()}
     assert first == again
     assert len(first) == len(counts)
     latest = {}
