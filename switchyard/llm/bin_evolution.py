@@ -73,9 +73,13 @@ def _refill(sizes, capacity, host, broken, injected, donor) -> np.ndarray:
     return best_fit(sizes, capacity, lost[np.argsort(-sizes[lost], kind="stable")], bins)
 
 
-def evolve(sizes: np.ndarray, capacity: int, migrants: list[np.ndarray], generations: int,
+def evolve(sizes: np.ndarray, capacity: int, migrants: list[np.ndarray], patience: int,
            seed: int) -> np.ndarray:
-    """The best packing an island finds, starting from ``migrants`` and fresh packings."""
+    """The best packing an island finds, starting from ``migrants`` and fresh packings.
+
+    It ends when no packing can have fewer bins, or when so many generations
+    in a row have not saved one.
+    """
     if not len(sizes):
         return np.empty(0, np.int64)
     draw = np.random.default_rng(seed)
@@ -85,12 +89,14 @@ def evolve(sizes: np.ndarray, capacity: int, migrants: list[np.ndarray], generat
     while len(people) < POPULATION:  # best fit, largest first but for some disorder
         people.append(best_fit(sizes, capacity, np.argsort(-sizes * draw.uniform(0.7, 1.0, len(sizes))), nowhere))
     ranked = sorted(((fitness(sizes, capacity, bins), i, bins) for i, bins in enumerate(people)), reverse=True)
-    for generation in range(generations):
-        if -ranked[0][0][0] <= least:
-            break
+    generation = stale = 0
+    while -ranked[0][0][0] > least and stale < patience:
+        generation, stale, fewest = generation + 1, stale + 1, ranked[0][0][0]
         host, donor = draw.choice(len(ranked), 2, replace=False)
         child = crossover(sizes, capacity, ranked[host][2], ranked[donor][2], draw)
         child = mutate(sizes, capacity, child, draw)
         ranked[-1] = max(ranked[-1], (fitness(sizes, capacity, child), len(people) + generation, child))
         ranked.sort(key=lambda one: one[:2], reverse=True)
+        if ranked[0][0][0] > fewest:
+            stale = 0
     return ranked[0][2]

@@ -31,7 +31,8 @@ SEQUENCE_TOKENS = 2_048
 #: The token put after every document.
 END_TOKEN = 0
 DISTRICT_PIECES = 4_000
-ISLANDS, EPOCHS, GENERATIONS = 2, 2, 12
+#: An epoch ends after so many generations that save no sequence.
+ISLANDS, EPOCHS, PATIENCE = 2, 2, 50
 #: How byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -97,7 +98,7 @@ def _epoch(islands: DataFrame, capacity: int, epoch: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 best = evolve(np.array(row["lengths"], np.int64), capacity,
-                              [np.array(bins, np.int64) for bins in row["migrants"]], GENERATIONS,
+                              [np.array(bins, np.int64) for bins in row["migrants"]], PATIENCE,
                               seed=hash((row["district"], row["island"], epoch)) & 0x7FFFFFFF)
                 yield pa.RecordBatch.from_pylist([row | {"migrants": [best.tolist()]}], batch.schema)
 
@@ -109,11 +110,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Sequences hold up to ``capacity`` tokens, without gaps from offset 0.
     ``pieces`` has a column ``length`` between 1 and ``capacity``; all its
-    columns and rows are kept, repeated ones and nulls included. No pieces
-    make no sequences.
+    columns and rows are kept, repeated ones and nulls included, but for columns
+    already named like the two new ones, which are replaced. No pieces make no
+    sequences.
     """
     staging = Staging(pieces.sparkSession, "packing")
-    pieces = staging.write(pieces)
+    pieces = staging.write(pieces.drop("sequence_id", "offset"))
     districts = -(-pieces.count() // DISTRICT_PIECES) or 1
     contents = F.sort_array(F.collect_list(F.struct(*pieces.columns)), asc=False)
     dealt = staging.write(pieces.groupBy(F.pmod(F.xxhash64(*pieces.columns), F.lit(districts)).alias("district"))

@@ -262,10 +262,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     what is earlier is judged on the input. Null texts count as empty, and
     null ids come first. Rows that repeat both id and text are one document
     and get the same result; of different texts under one id, the smaller
-    hash comes first. Other columns are passed through.
+    hash comes first. Other columns are passed through, but for those already
+    named like a result's, which are replaced.
     """
     staging = Staging(docs.sparkSession, "repeats")
-    passed = [c for c in docs.columns if c not in (id_column, text_column)]
+    left = text_column if as_text else "kept_bytes"
+    passed = [c for c in docs.columns
+              if c not in (id_column, text_column, left, "n_bytes", "n_removed", "n_spans")]
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.hash(text).alias("tie"), text.alias("text"),
                        *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(passed)))
@@ -295,8 +298,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = rows.join(spans, rows["id"].eqNullSafe(spans["id"]) & (rows["tie"] == spans["tie"]), "left") \
         .drop(spans["id"], spans["tie"])
 
-    left = text_column if as_text else "kept_bytes"
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             kept, sizes, removed, runs = [], [], [], []
