@@ -117,22 +117,23 @@ def detail_keys(parsed: DataFrame) -> list[str]:
     return sorted(r["k"] for r in keys)
 
 
-def with_flat_columns(parsed: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+def with_flat_columns(parsed: DataFrame, keys: Sequence[str] | None, keep_untyped: bool = False) -> DataFrame:
     """Typed events (valid timestamp) with the lifted detail fields and
     ``details_raw``; the ``details`` variant is kept for further reports.
 
     With ``keys`` every ``details_raw`` holds exactly those keys (null where
     absent); with ``None`` it holds the event's own keys, as a stream must
     before the full key set is known (see ``complete_details``).
+    ``keep_untyped`` keeps events without a valid timestamp, and adds its text.
     """
     if keys is None:
         raw = F.to_json(F.col("details"))
     else:
         raw = F.to_json(F.struct(*[_by_key(F.col("details"), k).alias(k) for k in keys]),
                         {"ignoreNullFields": "false"})
-    typed = parsed.where(F.col("timestamp").isNotNull())
+    typed = parsed if keep_untyped else parsed.where(F.col("timestamp").isNotNull())
     return typed.select(
-        "file_name", "received_at", "element_no", "user_id", "event_type", "timestamp",
+        *(["timestamp_text"] if keep_untyped else []), "file_name", "received_at", "element_no", "user_id", "event_type", "timestamp",
         F.to_date(F.col("timestamp")).alias("event_date"),
         F.when(F.col("details_is_object"), raw).alias("details_raw"),
         *[_vget("details", f"$.{name}", kind).alias(name) for name, kind in LIFTED_DETAILS],

@@ -1,6 +1,7 @@
 """Continuous event enrichment and hourly event counts from arriving files.
 
-Event files are picked up oldest first, each read whole in one micro-batch.
+Event files are picked up oldest first, each read whole in one micro-batch,
+and their events stored; enrichment is a second stream over the stored events.
 Enriched rows go to a Parquet file sink partitioned by ``event_date``: the
 sink's commit log makes every micro-batch visible at once and exactly once,
 so readers never see a partly written batch, and a restart from the
@@ -13,16 +14,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.functions.timestamps import truncate_to_hour
 from switchyard.plans.events import (assign_event_ids, complete_details, enrich,
                                      parse_elements, with_flat_columns)
-from switchyard.schemas import ENRICHED_COLUMNS, FLAT_EVENT_COLUMNS
+from switchyard.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, FLAT_EVENT_COLUMNS
 from switchyard.sinks.versioned import read_log, write_batch
-from switchyard.sources.files import stream_files
+from switchyard.sources.files import ANY_AGE, stream_files
 from switchyard.streaming.traffic_stream import _trigger
 
+#: Events as stored between parsing and enrichment: their place, the timestamp as sent, and the flat columns.
+PARSED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("element_no", T.LongType()),
+    T.StructField("timestamp_text", T.StringType()), *(ENRICHED_SCHEMA[name] for name in FLAT_EVENT_COLUMNS)])
+PARSED_COLUMNS = PARSED_SCHEMA.fieldNames()
+
 
 def events_stream(spark: SparkSession, landing: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,30 +39,38 @@ def events_stream(spark: SparkSession, landing: str,
     return with_flat_columns(parsed, keys=None).select(*FLAT_EVENT_COLUMNS)
 
 
-def start_events_enrich(spark: SparkSession, landing: str, profiles: DataFrame, out_path: str,
-                        checkpoint: str, quarantine_path: str | None = None,
-                        available_now: bool = True, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Enrich arriving events (ids first, then a left join with the static
-    profiles) and append them to the date-partitioned dataset; with
-    ``quarantine_path`` a second query appends the untypable events there."""
+def start_events_parse(spark: SparkSession, landing: str, parsed_path: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse arriving files once and store their events, those that can't be typed included."""
     parsed = parse_elements(stream_files(spark, landing, max_files_per_trigger))
+    rows = with_flat_columns(parsed, keys=None, keep_untyped=True).select(*PARSED_COLUMNS)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", parsed_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_untyped_events(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The stored events without a valid timestamp: the quarantine of the load."""
+    return (spark.read.parquet(parsed_path).where(F.col("timestamp").isNull())
+            .select("file_name", "element_no", "timestamp_text"))
+
+
+def start_events_enrich(spark: SparkSession, parsed_path: str, profiles: DataFrame, out_path: str,
+                        checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Enrich newly stored events (ids first, then a left join with the static
+    profiles) and append them to the date-partitioned dataset."""
+    reader = spark.readStream.schema(PARSED_SCHEMA).format("parquet").option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    typed = reader.load(parsed_path).where(F.col("timestamp").isNotNull())
     # ids salted by the checkpoint location: a replayed micro-batch gets the same ids
-    flat = assign_event_ids(with_flat_columns(parsed, keys=None), salt=checkpoint)
-    enriched = enrich(flat.select("event_id", *FLAT_EVENT_COLUMNS), profiles)
+    enriched = enrich(assign_event_ids(typed, salt=checkpoint).select("event_id", *FLAT_EVENT_COLUMNS), profiles)
     writer = (enriched.writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", f"{checkpoint}/enriched")
+              .option("path", out_path).option("checkpointLocation", checkpoint)
               .option("compression", "snappy").partitionBy("event_date"))
-    queries = [_trigger(writer, available_now, processing_time).start()]
-    if quarantine_path:
-        rejects = (parse_elements(stream_files(spark, landing, max_files_per_trigger))
-                   .where(F.col("timestamp").isNull())
-                   .select("file_name", "element_no", "timestamp_text"))
-        qwriter = (rejects.writeStream.format("parquet").outputMode("append")
-                   .option("path", quarantine_path)
-                   .option("checkpointLocation", f"{checkpoint}/quarantine"))
-        queries.append(_trigger(qwriter, available_now, processing_time).start())
-    return queries
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def read_stream_enriched(spark: SparkSession, out_path: str) -> DataFrame:

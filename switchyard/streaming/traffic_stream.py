@@ -15,14 +15,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from switchyard.functions.timestamps import truncate_to_hour
-from switchyard.plans.cdr_load import accepted_records, classify_lines, rejected_lines
+from switchyard.plans.cdr_load import ACCEPTED, accepted_records, classify_lines, rejected_lines
 from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 from switchyard.sinks.versioned import read_log, write_batch
 from switchyard.sources.files import ANY_AGE, file_lines, stream_files
 
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -36,41 +38,47 @@ def classified_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return classify_lines(lines, allow_missing_callee=allow_missing_callee)
 
 
-def start_traffic_load(spark: SparkSession, landing: str, table_path: str, quarantine_path: str,
+def start_traffic_load(spark: SparkSession, landing: str, table_path: str,
                        checkpoint: str, available_now: bool = True,
                        processing_time: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       allow_missing_callee: bool = False) -> list[StreamingQuery]:
-    """Append accepted records of arriving files to the traffic table and
-    dropped or quarantined lines to the quarantine table, exactly once.
+                       allow_missing_callee: bool = False) -> StreamingQuery:
+    """Append every data line of arriving files to the loaded table, exactly once.
 
-    Two queries with Parquet file sinks, one per table: each sink's commit
+    The table is partitioned by ``outcome``: accepted records are the traffic
+    table, dropped and quarantined lines keep their text and reason. So each
+    file is parsed once, and both become visible together: the sink's commit
     log publishes a micro-batch's files all at once, and a restarted query
-    resumes after the last committed batch. Downstream streams read the
-    traffic table through that log, so they also see every row once.
+    resumes after the last committed batch. Downstream streams read the table
+    through that log, so they also see every row once.
     """
-    queries = []
-    for name, path, select in (("accepted", table_path, accepted_records),
-                               ("rejected", quarantine_path, rejected_lines)):
-        classified = classified_stream(spark, landing, max_files_per_trigger, allow_missing_callee)
-        writer = (select(classified).writeStream.format("parquet").outputMode("append")
-                  .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
-        queries.append(_trigger(writer, available_now, processing_time).start())
-    return queries
+    classified = classified_stream(spark, landing, max_files_per_trigger, allow_missing_callee)
+    accepted = F.col("outcome") == ACCEPTED
+    rows = classified.select("outcome", "file_name", "line_no", "reason", F.when(~accepted, F.col("line")).alias("line"),
+                             *(F.when(accepted, F.col(name)).alias(name) for name in TRAFFIC_COLUMNS))
+    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+              .option("path", table_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def read_loaded_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     """The traffic rows the load appended, in the table's ten columns."""
-    return spark.read.parquet(table_path).select(*TRAFFIC_COLUMNS)
+    return accepted_records(spark.read.parquet(table_path))
+
+
+def read_rejected_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The lines the load dropped or quarantined, with file, line number, reason and text."""
+    return rejected_lines(spark.read.parquet(table_path))
 
 
 def traffic_table_stream(spark: SparkSession, table_path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed traffic table as a stream of newly committed rows."""
-    reader = spark.readStream.schema(TRAFFIC_SCHEMA).format("parquet").option("maxFileAge", ANY_AGE)
+    schema = T.StructType([*TRAFFIC_SCHEMA, T.StructField("outcome", T.StringType())])
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path)
+    return accepted_records(reader.load(table_path))
 
 
 def start_city_hourly(spark: SparkSession, table_path: str, log_path: str, checkpoint: str,
