@@ -33,6 +33,8 @@ SAMPLE_ROWS = 2_000
 #: One in so many sampled documents is kept aside to set the temperature.
 CALIBRATION_SHARE = 5
 BLOCK_ROWS = 32
+#: Characters of a long text that are counted at a time.
+PIECE_CHARACTERS = 500_000
 UNKNOWN = "und"
 _SPACE, _EDGE = 0x20, 0
 
@@ -71,9 +73,24 @@ def _letters() -> np.ndarray:
 def ngram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of each text's character n-grams by bucket, and whether it has a letter.
 
-    Case is ignored, and everything but letters counts as a space.
+    Case is ignored, and everything but letters counts as a space. A long text
+    is counted in pieces. Each begins with the characters that an n-gram across
+    the cut needs, and what these alone contain is taken off again.
     """
-    codes = [np.frombuffer(f" {(text or '').lower()} \0".encode("utf-32-le", "replace"), np.uint32) for text in texts]
+    texts = [f" {(text or '').lower()} " for text in texts]
+    counts, lettered = _counts([text if len(text) <= PIECE_CHARACTERS else "" for text in texts])
+    for row, text in enumerate(texts):
+        if len(text) > PIECE_CHARACTERS:
+            for start in range(0, len(text), PIECE_CHARACTERS):
+                before = max(start - max(NGRAM_LENGTHS) + 1, 0)
+                (found, lead), (has_letter, _) = _counts([text[before:start + PIECE_CHARACTERS], text[before:start]])
+                counts[row] += found - lead
+                lettered[row] |= has_letter
+    return counts, lettered
+
+
+def _counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    codes = [np.frombuffer(f"{text}\0".encode("utf-32-le", "replace"), np.uint32) for text in texts]
     joined = np.concatenate(codes) if codes else np.empty(0, np.uint32)
     row = np.repeat(np.arange(len(codes), dtype=np.int64), [len(code) for code in codes])
     letters = _letters()[joined]

@@ -19,7 +19,8 @@ of rows per fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 CROWD = 64
+#: Bytes of a text that are cut into words at a time.
+PIECE_BYTES = 1_000_000
+_SPACE = re.compile(rb"[\x09-\x0d ]")
 #: First bit and number of bits of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -45,14 +49,23 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are runs without ASCII white space, with A-Z in lower case. A text of
     fewer words than a shingle counts as one shingle.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return 0
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words)))) \
-        if len(words) > shingle_words else [b" ".join(words)]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle, SEED) for shingle in shingles], np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view(np.int64)[0])
+    data = (text or "").encode().lower()
+    votes, total, words, start = np.zeros(64, np.int64), 0, [], 0
+
+    def count(shingles: Iterable[bytes]) -> int:
+        hashes = np.array([xxhash.xxh64_intdigest(shingle, SEED) for shingle in shingles], np.uint64)
+        votes[:] += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        return len(hashes)
+
+    while start < len(data):  # a long text is read in pieces, which end between words
+        gap = _SPACE.search(data, start + PIECE_BYTES)
+        end = gap.start() if gap else len(data)
+        words += data[start:end].split()
+        total += count(map(b" ".join, zip(*(words[i:] for i in range(shingle_words)))))
+        words, start = words[max(len(words) - shingle_words + 1, 0):], end
+    if not total and words:
+        total = count([b" ".join(words)])
+    return int(np.packbits(2 * votes > total, bitorder="little").view(np.int64)[0])
 
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from switchyard.llm import repeated_spans, simhash_dedup
 from switchyard.llm.connected import smallest_reachable
@@ -85,6 +87,17 @@ def test_fingerprint_links_connect_all_within_two_bits(spark, crowd):
         assert got.get(value, value) == min(reached)
 
 
+@pytest.mark.parametrize("piece", [1_000_000, 7])
+def test_fingerprint_by_counting_bits(monkeypatch, piece):
+    monkeypatch.setattr(simhash_dedup, "PIECE_BYTES", piece)
+    for _, text, _ in invented_docs(6):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+        assert fingerprint(text) % 2**64 == want
+
+
 def test_near_duplicate_groups(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(3, base, None), (1, base.upper(), None), (7, base + " ", None), (5, "something else entirely", None),
