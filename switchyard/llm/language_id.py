@@ -34,7 +34,7 @@ SAMPLE_ROWS = 2_000
 CALIBRATION_SHARE = 5
 BLOCK_ROWS = 32
 #: Characters of a long text that are counted at a time.
-PIECE_CHARACTERS = 500_000
+PIECE_CHARACTERS = 50_000
 UNKNOWN = "und"
 _SPACE, _EDGE = 0x20, 0
 
