@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from switchyard.plans import cdr_load
 from switchyard.plans.cdr_load import (accepted_records, classify_lines, compare_resends, line_outcomes,
                                        merge_new_records, reject_summary)
 from switchyard.plans.traffic_analytics import dedup_table
@@ -63,3 +64,17 @@ def test_resends_are_compared_line_by_line(spark):
     assert sorted(map(tuple, got)) == [
         ("a_resend.csv", "a.csv", 3, 3, 3, True), ("a_resend_resend.csv", "a_resend.csv", 3, 2, 1, False),
         ("d_resend.csv", "d.csv", 0, 0, 0, True)]
+
+
+def test_a_merge_applies_the_rules_once_per_line(spark, data_dir, scratch, monkeypatch):
+    plans, write = [], cdr_load.Staging.write
+
+    def noted(self, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, df)
+    monkeypatch.setattr(cdr_load.Staging, "write", noted)
+    table = table_name(scratch)
+    replace_rows(read_table(spark, data_dir, "sub_traffic"), table, scratch)
+    merge_new_records(spark, read_table(spark, data_dir, "cdr_lines"), table)
+    steps = [step for plan in plans for step in plan.splitlines() if "bad_event_type" in step]
+    assert steps and not any("Filter" in step for step in steps)
