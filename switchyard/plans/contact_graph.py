@@ -67,35 +67,39 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     """(msisdn, rank): the PageRank vector summing to 1.
 
     Edges are distinct pairs without self-loops; vertices without out-edges
-    spread their rank evenly over all vertices. Power iteration stops when
-    the largest relative change of any rank is below ``tolerance``.
+    spread their rank evenly over all vertices. That share is the same for
+    every vertex, so ranks are in proportion to scores of 1 plus ``damping``
+    times what a vertex receives from its callers, whatever the share is.
+    Only vertices with out-edges pass anything on: the rounds run over them
+    and the edges between them, which stay where they are, and the others get
+    their score from one last round. Power iteration stops when the largest
+    relative change of any score is below ``tolerance``.
     """
-    staging = Staging(vertices.sparkSession, "pagerank")
-    vertices = staging.write(vertices)
+    spark = vertices.sparkSession
+    staging = Staging(spark, "pagerank")
     links = staging.write(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = staging.write(links.join(out_degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    n = vertices.count()
-    ranks = staging.write(vertices.select("v", F.lit(1.0 / n).alias("r")))
-    dangling_flag = staging.write(vertices.join(out_degree.withColumnRenamed("src", "v"), "v", "left")
-                                  .select("v", F.col("deg").isNull().alias("dangling")))
+    out_degree = links.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
+    callers = staging.write(vertices.join(out_degree, "v").select("v", "deg", F.lit(1.0).alias("score")))
+    between_callers = (links.join(callers.select(F.col("v").alias("dst")), "dst", "left_semi")
+                       .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist())
+
+    def received(links: DataFrame) -> DataFrame:
+        shares = callers.select(F.col("v").alias("src"), (F.col("score") / F.col("deg")).alias("share"))
+        return links.join(shares, "src").groupBy(F.col("dst").alias("v")).agg(F.sum("share").alias("received"))
+
+    score = 1.0 + damping * F.coalesce(F.col("received"), F.lit(0.0))
     while True:
-        dangling_mass = (ranks.join(dangling_flag, "v").where("dangling")
-                         .agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0])
-        contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
-                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new_ranks = staging.write(
-            ranks.select("v").join(contrib, "v", "left")
-            .select("v", (F.lit(base) + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")))
-        old = ranks.select("v", F.col("r").alias("old_r"))
-        change = (new_ranks.join(old, "v")
-                  .agg(F.max(F.abs(F.col("r") - F.col("old_r")) / F.col("r"))).first()[0])
-        staging.discard(ranks)
-        ranks = new_ranks
+        scored = staging.write(callers.join(received(between_callers), "v", "left").select(
+            "v", "deg", score.alias("score"), (F.abs(score - F.col("score")) / score).alias("change")))
+        change = scored.agg(F.max("change")).first()[0]
+        staging.discard(callers)
+        callers = scored
         if change is None or change < tolerance:
             break
-    return ranks.select(F.col("v").alias("msisdn"), F.col("r").alias("rank"))
+    between_callers.unpersist()
+    scores = staging.write(vertices.join(received(links), "v", "left").select("v", score.alias("score")))
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select(F.col("v").alias("msisdn"), (F.col("score") / F.lit(total)).alias("rank"))
 
 
 # --- jobs over a data folder ------------------------------------------------

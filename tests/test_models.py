@@ -61,6 +61,20 @@ def test_pagerank_matches_dense_iteration(spark, odd_dir):
     assert max(abs(got[v] - r[idx[v]]) / r[idx[v]] for v in verts) < 1e-3
 
 
+def test_pagerank_rounds_leave_out_numbers_that_call_nobody(spark, monkeypatch):
+    written, write = [], cg.Staging.write
+
+    def counted(self, df):
+        table = write(self, df)
+        written.append(table.count())
+        return table
+    monkeypatch.setattr(cg.Staging, "write", counted)
+    edges = [(1, 2), (2, 1), *((1, v) for v in range(3, 103))]
+    ranks = cg.pagerank(spark.range(1, 103).toDF("v"), spark.createDataFrame(edges, "src long, dst long"))
+    assert abs(sum(row["rank"] for row in ranks.collect()) - 1) < 1e-9
+    assert len(written) > 5 and sum(rows > 2 for rows in written) == 2  # the links and the result
+
+
 def test_segments_assign_nearest_centre(spark, data_dir):
     traffic = read_table(spark, data_dir, "sub_traffic")
     assigned, centres = um.usage_segments(traffic, with_vectors=True)
