@@ -34,16 +34,15 @@ PARSED_COLUMNS = PARSED_SCHEMA.fieldNames()
 
 def events_stream(spark: SparkSession, landing: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed events of arriving files; ``details_raw`` holds each event's own keys."""
-    parsed = parse_elements(stream_files(spark, landing, max_files_per_trigger))
-    return with_flat_columns(parsed, keys=None).select(*FLAT_EVENT_COLUMNS)
+    """Every event of arriving files, those that can't be typed included."""
+    return parse_elements(stream_files(spark, landing, max_files_per_trigger))
 
 
 def start_events_parse(spark: SparkSession, landing: str, parsed_path: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Parse arriving files once and store their events, those that can't be typed included."""
-    parsed = parse_elements(stream_files(spark, landing, max_files_per_trigger))
+    parsed = events_stream(spark, landing, max_files_per_trigger)
     rows = with_flat_columns(parsed, keys=None, keep_untyped=True).select(*PARSED_COLUMNS)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", parsed_path).option("checkpointLocation", checkpoint))
@@ -93,7 +92,8 @@ def start_hourly_counts(spark: SparkSession, landing: str, log_path: str, checkp
                   .agg(F.count(F.lit(1)).alias("events")))
         write_batch(counts, log_path, batch_id)
 
-    events = events_stream(spark, landing, max_files_per_trigger)
+    # untyped events leave in each micro-batch: a filter here would parse every event a second time
+    events = events_stream(spark, landing, max_files_per_trigger).select("timestamp", "event_type", "user_id")
     writer = events.writeStream.foreachBatch(log_counts).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
