@@ -12,6 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from switchyard.functions import text
+from switchyard.functions.timestamps import parse_space_timestamp
 from switchyard.plans import cdr_load as cl
 from switchyard.schemas import CDR_HEADER, TRAFFIC_COLUMNS
 from switchyard.sources.tables import read_table
@@ -177,3 +179,16 @@ def test_header_only_file_loads_nothing(spark, scratch):
     n = cl.ingest_lines(spark, df, f"{scratch}/traffic", f"{scratch}/quarantine")["accepted"]
     table = spark.read.parquet(f"{scratch}/traffic")
     assert n == 0 and table.count() == 0 and table.columns == TRAFFIC_COLUMNS
+
+
+def test_digits_line_ends_and_times_of_unusual_text(spark):
+    """Made-up values: only what has to change does, whatever else the text holds."""
+    texts = ["12", "۱2٣", "é1", "", None, "a\r", "\r\r", "\r", "۴\r", "a\rb"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", text.ascii_digits(F.col("t")), text.strip_trailing_cr(F.col("t"))).orderBy("i").collect()
+    assert [r[1] for r in got] == ["12", "123", "é1", "", None, "a\r", "\r\r", "\r", "4\r", "a\rb"]
+    assert [r[2] for r in got] == ["12", "۱2٣", "é1", "", None, "a", "\r", "", "۴", "a\rb"]
+    times = {"2025-06-01 01:02:03": dt.datetime(2025, 6, 1, 1, 2, 3), "2025-6-1 1:2:3": dt.datetime(2025, 6, 1, 1, 2, 3),
+             "2025-02-30 01:02:03": None, "2025-6-1 24:00:00": None, "2025-06-01T01:02:03": None, "2025-06-01 01:02:03 ": None}
+    rows = spark.createDataFrame([(t,) for t in times], "t string")
+    assert {r[0]: r[1] for r in rows.select("t", parse_space_timestamp(F.col("t"))).collect()} == times
