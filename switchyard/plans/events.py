@@ -164,13 +164,15 @@ def complete_details(events: DataFrame) -> DataFrame:
     re-encoded with all keys, null where absent, as a full batch run writes
     it.
     """
-    parsed = F.try_parse_json(F.col("details_raw"))
     keys = sorted(r["k"] for r in events.where(F.col("details_raw").isNotNull())
                   .select(F.explode(F.json_object_keys(F.col("details_raw"))).alias("k"))
                   .distinct().collect())
-    full = F.to_json(F.struct(*[_by_key(parsed, k).alias(k)
+    full = F.to_json(F.struct(*[F.try_element_at("_fields", F.lit(k)).alias(k)
                                 for k in keys]), {"ignoreNullFields": "false"})
-    return events.withColumn("details_raw", F.when(F.col("details_raw").isNotNull(), full))
+    # a column of its own: within the condition, the text would be parsed again for every key
+    fields = F.try_variant_get(F.try_parse_json(F.col("details_raw")), "$", "map<string,variant>")
+    return (events.withColumn("_fields", fields)
+            .withColumn("details_raw", F.when(F.col("details_raw").isNotNull(), full)).drop("_fields"))
 
 
 def detail_value(name: str, type_name: str = "string") -> Column:

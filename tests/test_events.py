@@ -151,3 +151,12 @@ def test_positional_ids_are_v4_distinct_and_stable_per_run(spark, data_dir, scra
     back = ev.read_enriched(spark, f"{scratch}/out")
     assert back.select("event_id").distinct().count() == ev.flatten_events(files).count()
     assert spark.read.parquet(f"{scratch}/q/events").count() == ev.parse_rejects(files).count()
+
+
+def test_completing_details_parses_each_text_once(spark):
+    texts = ['{"a":1,"b":"x"}', '{"c":{"d":null}}', None]
+    done = ev.complete_details(spark.createDataFrame([(t,) for t in texts], "details_raw string"))
+    assert [r.details_raw for r in done.collect()] == [
+        '{"a":1,"b":"x","c":null}', '{"a":null,"b":null,"c":{"d":null}}', None]
+    plan = done._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parseJson", plan)) == 1
