@@ -192,3 +192,12 @@ def test_digits_line_ends_and_times_of_unusual_text(spark):
              "2025-02-30 01:02:03": None, "2025-6-1 24:00:00": None, "2025-06-01T01:02:03": None, "2025-06-01 01:02:03 ": None}
     rows = spark.createDataFrame([(t,) for t in times], "t string")
     assert {r[0]: r[1] for r in rows.select("t", parse_space_timestamp(F.col("t"))).collect()} == times
+
+
+def test_rules_and_digits_are_applied_once(spark):
+    """A filter on the outcome, as for late or rejected records, applies no rule a second time."""
+    lines = spark.createDataFrame([("a.csv", 1, CDR_HEADER)], "file_name string, line_no long, line string")
+    for classified in (cl.classify_lines(lines), cl.classify_lines(lines).where("outcome = 'accepted'")):
+        plan = classified._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("THEN missing_caller") == 1
+        assert plan.count("translate(") == 7  # fields that hold digits
