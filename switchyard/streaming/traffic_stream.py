@@ -73,12 +73,15 @@ def read_rejected_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 def traffic_table_stream(spark: SparkSession, table_path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The typed traffic table as a stream of newly committed rows."""
+    """The typed traffic table as a stream of newly committed rows.
+
+    A table without the load's ``outcome`` holds accepted records only.
+    """
     schema = T.StructType([*TRAFFIC_SCHEMA, T.StructField("outcome", T.StringType())])
     reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return accepted_records(reader.load(table_path))
+    return accepted_records(reader.load(table_path).na.fill(ACCEPTED, ["outcome"]))
 
 
 def start_city_hourly(spark: SparkSession, table_path: str, log_path: str, checkpoint: str,
