@@ -63,7 +63,8 @@ def file_lines(files: DataFrame, header: str | None = None) -> DataFrame:
         per_file.append((first == header).alias("header_ok"))
     split = files.select(*per_file)
     keep = [c for c in split.columns if c != "_pieces"]
-    exploded = split.select(*keep, F.posexplode("_pieces").alias("_pos", "line"))
+    # before a plain posexplode, Spark would filter on the array's size and split every body again for that
+    exploded = split.select(*keep, F.posexplode_outer("_pieces").alias("_pos", "line"))
     kept = exploded.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
     return kept.withColumn("line_no", (F.col("_pos") + 1).cast("long")) \
         .select("file_name", "line_no", "line", *(["header_ok"] if header is not None else []))

@@ -24,6 +24,15 @@ def test_long_and_quoted_csv_fields(spark):
         assert (row.ok, row.f if row.ok else None) == lines[row.line]
 
 
+def test_file_bodies_are_split_into_lines_once(spark):
+    files = spark.createDataFrame([("a.csv", "h\n1\n\n2\n"), ("b.csv", ""), ("c.csv", None)], "file_name string, body string")
+    lines = file_lines(files, header="h")
+    assert sorted(map(tuple, lines.collect())) == [
+        ("a.csv", 1, "h", True), ("a.csv", 2, "1", True), ("a.csv", 3, "", True), ("a.csv", 4, "2", True)]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and "split(" in step]
+
+
 def test_any_detail_key_and_only_whole_user_ids(spark):
     # events made up for the test
     event = '{"user_id": %s, "event_type": "search", "timestamp": "2023-10-16T00:00:00Z", "details": {"it\'s": 1}}'
